@@ -1,0 +1,3 @@
+"""DuckDB statements of what some queries return, over the raw tables registered under their names."""
+
+ORACLE_SQL: dict[str, str] = {}
