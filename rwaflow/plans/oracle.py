@@ -1,3 +1,5 @@
-"""DuckDB statements of what some queries return, over the raw tables registered under their names."""
+"""The DuckDB statements offered as independent checks of the jobs (see duckdb_sql)."""
 
-ORACLE_SQL: dict[str, str] = {}
+from rwaflow.plans.duckdb_sql import DUCKDB_SQL
+
+ORACLE_SQL: dict[str, str] = dict(DUCKDB_SQL)

@@ -190,8 +190,43 @@ class ParameterSet:
         """Whether the block's map is within the broadcast bound (checked on its counted size)."""
         return self.map_sizes.get(block, 0) <= BROADCAST_MAX_ROWS
 
-    def lookup(self, df: DataFrame, block: str, key, outputs: dict[str, str], found: str | None = None) -> DataFrame:
-        """Left lookup of `key` in the block's map; see operators.relational.lookup."""
-        from rwaflow.operators.relational import lookup
+    @cached_property
+    def lookup_table(self) -> DataFrame:
+        """All first-wins maps keyed by `block <sep> key`, so every lookup of a plan joins the same table.
+
+        Lookups then share one broadcast (Spark reuses identical exchanges) instead of one per map.
+        """
+        return self.maps.select(_lookup_key(F.col("block"), F.col("map_key")).alias("lookup_key"), "f1", "f2", "f3")
 
-        return lookup(df, self.map(block), key, outputs, found=found, broadcast=self.is_small(block))
+    @cached_property
+    def lookup_table_is_small(self) -> bool:
+        return sum(self.map_sizes.values()) <= BROADCAST_MAX_ROWS
+
+    def lookup(self, df: DataFrame, block: str, key, outputs: dict[str, str], found: str | None = None) -> DataFrame:
+        """Left lookup of `key` in the block's first-wins map.
+
+        `outputs` maps new column names to map fields (f1..f3); `found`, when given, names a boolean that
+        is true on a hit. A NULL key never matches; the map holds one row per key, so the grain of `df` is
+        kept.
+        """
+        global _LOOKUP_SEQ
+        _LOOKUP_SEQ += 1
+        left_alias, right_alias, tmp = f"_lk_l{_LOOKUP_SEQ}", f"_lk_r{_LOOKUP_SEQ}", f"_lk_key{_LOOKUP_SEQ}"
+        left = df.withColumn(tmp, _lookup_key(F.lit(block), key)).alias(left_alias)
+        table = self.lookup_table
+        if self.lookup_table_is_small:
+            table = F.broadcast(table)
+        right = table.alias(right_alias)
+        joined = left.join(right, F.col(f"{left_alias}.{tmp}") == F.col(f"{right_alias}.lookup_key"), "left")
+        extra = [F.col(f"{right_alias}.{src}").alias(dst) for dst, src in outputs.items()]
+        if found:
+            extra.append(F.col(f"{right_alias}.lookup_key").isNotNull().alias(found))
+        return joined.select(*[F.col(f"{left_alias}.{c}") for c in df.columns], *extra)
+
+
+_LOOKUP_SEQ = 0
+_KEY_SEPARATOR = "\u0001"
+
+
+def _lookup_key(block, key):
+    return F.concat(block, F.lit(_KEY_SEPARATOR), key)
