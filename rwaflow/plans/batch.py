@@ -52,6 +52,18 @@ CAPITAL_BATCH_COLUMNS = [
     "rwa_total_without_crm", "rw_status",
 ]
 
+OUTPUT_PROJECTION_COLUMNS = [
+    "exposure_id", "customer_id", "source_class", "sub_type_code", "manual_class", "product_type",
+    "outstanding_orig", "outstanding", "interest", "fees", "currency", "start_date", "maturity_date",
+    "reporting_date", "provision", "past_due_flag", "issue_agency", "issue_rating", "original_maturity",
+    "residual_maturity", "income_currency", "cpty_type", "cpty_sub_type", "retail_amount", "retail_flag",
+    "transactor_flag", "regulatory_retail_flag", "product", "sub_product", "asset_class", "asset_sub_class",
+    "provision_ratio", "provision_band", "exposure_rating", "ltv", "ltv_band", "ccf_code", "re_eligible", "rw_key",
+    "risk_weight", "rw_cc", "exposure_share", "coll_maturity_adjusted", "coll_amt", "netting_amt",
+    "guar_maturity_adjusted", "guarantee_amt", "ead_before_on", "ead_before_off", "ead_after_on", "ead_after_off",
+    "rwa_on", "rwa_off", "rwa_total", "rwa_on_without_crm", "rwa_off_without_crm", "rwa_total_without_crm",
+]
+
 
 class CapitalRun:
     """One run over the raw tables in `data_dir` (one `<table>.parquet` per extract)."""
@@ -213,3 +225,14 @@ class CapitalRun:
             "guar_maturity_adjusted", "guarantee_amt", "ead_before_on", "ead_before_off", "ead_after_on",
             "ead_after_off",
         )
+
+    @cached_property
+    def exposure_results(self) -> DataFrame:
+        """The 57-column exposure results (classification, mitigation, EAD and RWA)."""
+        derived = self.capital.select(
+            "exposure_id", "coll_maturity_adjusted", "coll_amt", F.col("netting_amt").cast("double").alias("netting_amt"),
+            "guar_maturity_adjusted", "guarantee_amt", "ead_after_on", "ead_after_off", "rwa_on", "rwa_off", "rwa_total",
+            "rwa_on_without_crm", "rwa_off_without_crm", "rwa_total_without_crm",
+        )
+        classified = self.classified.withColumn("retail_amount", F.col("retail_amount").cast("double"))
+        return classified.join(derived, "exposure_id").select(*OUTPUT_PROJECTION_COLUMNS)

@@ -15,8 +15,9 @@ from rwaflow.functions.bands import first_band
 from rwaflow.functions.keys import strict_key
 from rwaflow.functions.labels import percent_label
 from rwaflow.operators import accounts, counterparty, quality, report
+from rwaflow.plans import run as run_plan
 from rwaflow.plans.batch import CapitalRun
-from rwaflow.session import checkpoint_dir
+from rwaflow.session import checkpoint_dir, output_root
 
 
 def _run(spark: SparkSession, data_dir: str, staged: bool = False) -> CapitalRun:
@@ -441,7 +442,14 @@ def mitigate_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capital_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month-end run: exposure-level EAD and RWA (see plans.run for the job that also writes tables)."""
+    """The month-end run: exposure-level EAD and RWA.
+
+    With `rwaflow.output.dir` set, the run also writes its quarantine, enriched side tables, exposure
+    results and reports there (see plans.run).
+    """
+    root = output_root(spark)
+    if root:
+        return run_plan.run_capital_batch(spark, data_dir, root).capital_batch
     return _run(spark, data_dir, staged=True).capital_batch
 
 
@@ -509,27 +517,13 @@ def unmapped_keys_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmapped_keys(run.counterparty_landing.settled, run.classified_unadjusted, run.collateral, run.params)
 
 
-OUTPUT_PROJECTION_COLUMNS = [
-    "exposure_id", "customer_id", "source_class", "sub_type_code", "manual_class", "product_type",
-    "outstanding_orig", "outstanding", "interest", "fees", "currency", "start_date", "maturity_date",
-    "reporting_date", "provision", "past_due_flag", "issue_agency", "issue_rating", "original_maturity",
-    "residual_maturity", "income_currency", "cpty_type", "cpty_sub_type", "retail_amount", "retail_flag",
-    "transactor_flag", "regulatory_retail_flag", "product", "sub_product", "asset_class", "asset_sub_class",
-    "provision_ratio", "provision_band", "exposure_rating", "ltv", "ltv_band", "ccf_code", "re_eligible", "rw_key",
-    "risk_weight", "rw_cc", "exposure_share", "coll_maturity_adjusted", "coll_amt", "netting_amt",
-    "guar_maturity_adjusted", "guarantee_amt", "ead_before_on", "ead_before_off", "ead_after_on", "ead_after_off",
-    "rwa_on", "rwa_off", "rwa_total", "rwa_on_without_crm", "rwa_off_without_crm", "rwa_total_without_crm",
-]
-
-
 def output_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure results in the 57-column export layout."""
-    run = _run(spark, data_dir, staged=True)
-    derived = run.capital.select(
-        "exposure_id", "coll_maturity_adjusted", "coll_amt", F.col("netting_amt").cast("double").alias("netting_amt"),
-        "guar_maturity_adjusted", "guarantee_amt", "ead_after_on", "ead_after_off", "rwa_on", "rwa_off", "rwa_total",
-        "rwa_on_without_crm", "rwa_off_without_crm", "rwa_total_without_crm",
-    )
-    classified = run.classified.withColumn("retail_amount", F.col("retail_amount").cast("double"))
-    return classified.join(derived, "exposure_id").select(*OUTPUT_PROJECTION_COLUMNS)
+    return _run(spark, data_dir, staged=True).exposure_results
+
 
+def rescore_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch, keep its side tables, then recompute the exposures against the stored tables only."""
+    folder = run_plan.scratch_folder(spark, "rescore")
+    run_plan.run_capital_batch(spark, data_dir, folder)
+    return run_plan.RescoreRun(spark, data_dir, folder).capital_batch

@@ -28,18 +28,13 @@ def _quarantine(df: DataFrame, reason: str) -> DataFrame:
     return df.withColumn("reason", F.lit(reason))
 
 
-def latest_versions(raw_exposures: DataFrame) -> DataFrame:
-    """One row per exposure_id: the version with the latest extracted_at, raw columns unchanged.
+def latest_versions(rows: DataFrame, key: str = "exposure_id", order: str = "extracted_at") -> DataFrame:
+    """One row per key: the version with the latest `order` value, columns unchanged.
 
-    Rows equal in (exposure_id, extracted_at) are copies, so a tie may pick either. The aggregation is
-    keyed on exposure_id and combines map-side, so a facility with many versions costs one row per task.
+    Rows equal in (key, order) are copies, so a tie may pick either. The aggregation is keyed on the
+    facility and combines map-side, so a facility with many versions costs one row per task.
     """
-    cols = [c for c in raw_exposures.columns]
-    return (
-        raw_exposures.groupBy("exposure_id")
-        .agg(F.max_by(F.struct(*cols), "extracted_at").alias("latest"))
-        .select("latest.*")
-    )
+    return rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), order).alias("latest")).select("latest.*")
 
 
 def parse_exposure_columns(latest: DataFrame) -> DataFrame:
