@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -33,7 +34,11 @@ def build_session(master: str | None = None, app_name: str = "rwaflow", conf: di
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the cluster (spark.checkpoint.dir), if any."""
+    """The shared checkpoint folder named by the cluster (spark.checkpoint.dir), if any.
+
+    A session running in local mode without one gets a fresh folder of its own under the system temp
+    folder (there is no cluster to share it with); a cluster session without one gets None.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -42,6 +47,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rwaflow-checkpoint-"))
+        return sc.getCheckpointDir()
     return None
 
 
