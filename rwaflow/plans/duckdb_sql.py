@@ -595,4 +595,16 @@ _FINAL = {
     "sum(ead_after_on + ead_after_off) AS ead_after, sum(rwa_total) AS rwa FROM batch GROUP BY customer_id",
 }
 
+_FINAL["quarantine_summary"] = """
+SELECT 'exposure' AS table_name, 'NO_CUSTOMER' AS reason, count(*) AS n FROM latest WHERE customer_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'counterparty', 'NO_CUSTOMER', count(*) FROM counterparty WHERE customer_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'counterparty', 'CONFLICT', count(*) FROM cp_distinct
+  WHERE customer_id IN (SELECT customer_id FROM cp_distinct GROUP BY 1 HAVING count(*) > 1) HAVING count(*) > 0
+UNION ALL SELECT 'scra', 'NO_CUSTOMER', count(*) FROM scra WHERE customer_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'scra', 'CONFLICT', count(*) FROM scra_distinct
+  WHERE customer_id IN (SELECT customer_id FROM scra_distinct GROUP BY 1 HAVING count(*) > 1) HAVING count(*) > 0
+UNION ALL SELECT 'collateral', 'NO_CUSTOMER', count(*) FROM (SELECT DISTINCT ON (collateral_id) * FROM collateral) WHERE customer_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'guarantee', 'NO_CUSTOMER', count(*) FROM (SELECT DISTINCT ON (guarantee_id) * FROM guarantee) WHERE customer_id IS NULL HAVING count(*) > 0
+"""
+
 DUCKDB_SQL: dict[str, str] = {name: BASE + final for name, final in _FINAL.items()}

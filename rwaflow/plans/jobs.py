@@ -527,3 +527,23 @@ def rescore_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_plan.scratch_folder(spark, "rescore")
     run_plan.run_capital_batch(spark, data_dir, folder)
     return run_plan.RescoreRun(spark, data_dir, folder).capital_batch
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows set aside by each landing, per table and reason (NO_CUSTOMER, CONFLICT)."""
+    run = _run(spark, data_dir)
+    landed = {
+        "exposure": run.exposure_landing,
+        "counterparty": run.counterparty_landing,
+        "scra": run.questionnaire_landing,
+        "collateral": run.collateral_landing,
+        "guarantee": run.guarantee_landing,
+    }
+    parts = [
+        result.quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), "reason", "n")
+        for name, result in landed.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
