@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rwaflow.operators import accounts, capital, classify, counterparty, mitigation, protection
+from rwaflow.operators import accounts, capital, classify, counterparty, mitigation, protection, report
 from rwaflow.session import materialize
 from rwaflow.sources import landing
 from rwaflow.sources.params import ParameterSet
@@ -65,13 +65,24 @@ OUTPUT_PROJECTION_COLUMNS = [
 ]
 
 
+_PARAMETERS: dict[tuple[str, str], ParameterSet] = {}
+
+
+def parameters_for(spark: SparkSession, data_dir: str, grid: DataFrame) -> ParameterSet:
+    """The parameter set of a workbook, derived once per session and folder (the grid is small and fixed)."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _PARAMETERS:
+        _PARAMETERS[key] = ParameterSet(grid)
+    return _PARAMETERS[key]
+
+
 class CapitalRun:
     """One run over the raw tables in `data_dir` (one `<table>.parquet` per extract)."""
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", materialize_stages: bool = False):
         self.spark = spark
         self.raw = RawTables(spark, data_dir, fmt)
-        self.params = ParameterSet(self.raw["param_sheet"])
+        self.params = parameters_for(spark, data_dir, self.raw["param_sheet"])
         self.materialize_stages = materialize_stages
 
     # ---- landing -------------------------------------------------------------------------------------
@@ -214,6 +225,11 @@ class CapitalRun:
         df = capital.with_ead_after_crm(self.credited)
         return capital.with_rwa(df, self.guarantee_rwas)
 
+    @cached_property
+    def report_lines(self) -> DataFrame:
+        """The 26 report lines with every measure (read by each report, so computed once)."""
+        return self._stage(report.hierarchy_rollup(report.leaf_totals(self.capital)), "report_lines")
+
     @cached_property
     def capital_batch(self) -> DataFrame:
         cols = [F.col(c).cast("double").alias(c) if c == "netting_amt" else F.col(c) for c in CAPITAL_BATCH_COLUMNS]

@@ -454,8 +454,7 @@ def capital_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_lines(spark, data_dir) -> DataFrame:
-    run = _run(spark, data_dir, staged=True)
-    return report.hierarchy_rollup(report.leaf_totals(run.capital))
+    return _run(spark, data_dir, staged=True).report_lines
 
 
 def leaf_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,7 +221,7 @@ class ParameterSet:
         extra = [F.col(f"{right_alias}.{src}").alias(dst) for dst, src in outputs.items()]
         if found:
             extra.append(F.col(f"{right_alias}.lookup_key").isNotNull().alias(found))
-        return joined.select(*[F.col(f"{left_alias}.{c}") for c in df.columns], *extra)
+        return joined.select(f"{left_alias}.*", *extra).drop(tmp)
 
 
 _LOOKUP_SEQ = 0
