@@ -607,4 +607,80 @@ UNION ALL SELECT 'collateral', 'NO_CUSTOMER', count(*) FROM (SELECT DISTINCT ON
 UNION ALL SELECT 'guarantee', 'NO_CUSTOMER', count(*) FROM (SELECT DISTINCT ON (guarantee_id) * FROM guarantee) WHERE customer_id IS NULL HAVING count(*) > 0
 """
 
+
+def _report_sql() -> dict[str, str]:
+    from rwaflow.operators.report import LEAVES, LINES, MEASURES, TOP_LEVEL_LINES
+
+    leaves = ", ".join(f"('{leaf}')" for leaf in LEAVES)
+    bridge = ", ".join(f"({i}, '{line}', '{leaf}')" for i, (line, ls) in enumerate(LINES, start=1) for leaf in ls)
+    sums = ", ".join(f"sum(CAST({m} AS DOUBLE)) AS {m}" for m in MEASURES)
+    zeros = ", ".join(f"coalesce(s.{m}, 0.0) AS {m}" for m in MEASURES)
+    line_sums = ", ".join(f"coalesce(sum(t.{m}), 0.0) AS {m}" for m in MEASURES)
+    top = ", ".join(str(n) for n in TOP_LEVEL_LINES)
+    cte = f""",
+leaf_list AS (SELECT * FROM (VALUES {leaves}) t(leaf)),
+leaf_sums AS (
+  SELECT CASE WHEN asset_sub_class = 'RETAIL' THEN 'TRANSACTOR' ELSE asset_sub_class END AS leaf, {sums}
+  FROM batch GROUP BY 1
+),
+leaf_totals AS (SELECT l.leaf, {zeros} FROM leaf_list l LEFT JOIN leaf_sums s ON s.leaf = l.leaf),
+bridge AS (SELECT * FROM (VALUES {bridge}) t(line_no, line, leaf)),
+lines AS (
+  SELECT CAST(b.line_no AS INTEGER) AS line_no, b.line, {line_sums}
+  FROM bridge b LEFT JOIN leaf_totals t ON t.leaf = b.leaf GROUP BY b.line_no, b.line
+),
+split AS (
+  SELECT line_no,
+    CASE WHEN ead_before_on + ead_before_off = 0 THEN 0.0 ELSE coll_amt * ead_before_on / (ead_before_on + ead_before_off) END AS coll_on,
+    CASE WHEN ead_before_on + ead_before_off = 0 THEN 0.0 ELSE coll_amt * ead_before_off / (ead_before_on + ead_before_off) END AS coll_off,
+    CASE WHEN ead_before_on + ead_before_off = 0 THEN 0.0 ELSE netting_amt * ead_before_on / (ead_before_on + ead_before_off) END AS netting_on,
+    CASE WHEN ead_before_on + ead_before_off = 0 THEN 0.0 ELSE netting_amt * ead_before_off / (ead_before_on + ead_before_off) END AS netting_off,
+    CASE WHEN ead_before_on + ead_before_off = 0 THEN 0.0 ELSE guarantee_amt * ead_before_on / (ead_before_on + ead_before_off) END AS guarantee_on,
+    CASE WHEN ead_before_on + ead_before_off = 0 THEN 0.0 ELSE guarantee_amt * ead_before_off / (ead_before_on + ead_before_off) END AS guarantee_off
+  FROM lines
+),
+shares AS (
+  SELECT r.report, l.line_no,
+    CASE WHEN coalesce(t.total, 0) = 0 THEN 0.0 ELSE
+      (CASE r.report WHEN 'ON' THEN l.rwa_on WHEN 'OFF' THEN l.rwa_off ELSE l.rwa_on + l.rwa_off END) / t.total END AS pct
+  FROM lines l CROSS JOIN (VALUES ('ON'), ('OFF'), ('COMBINED')) r(report)
+  LEFT JOIN (
+    SELECT r2.report, sum(CASE r2.report WHEN 'ON' THEN rwa_on WHEN 'OFF' THEN rwa_off ELSE rwa_on + rwa_off END) AS total
+    FROM lines CROSS JOIN (VALUES ('ON'), ('OFF'), ('COMBINED')) r2(report) WHERE line_no IN ({top}) GROUP BY r2.report
+  ) t ON t.report = r.report
+),
+rep_on AS (
+  SELECT l.line_no, l.line, l.ead_before_on AS ead_before_crm, s.coll_on AS coll_amt, s.netting_on AS netting_amt,
+    s.guarantee_on AS guarantee_amt, l.rwa_on AS rwa_with_crm, l.rwa_on_without_crm AS rwa_without_crm, p.pct AS pct_of_rwa,
+    l.outstanding, l.interest, l.fees AS fee, l.ead_after_on AS ead_after_crm, l.outstanding + l.interest + l.fees AS total
+  FROM lines l JOIN split s USING (line_no) JOIN shares p ON p.line_no = l.line_no AND p.report = 'ON'
+),
+rep_off AS (
+  SELECT l.line_no, l.line, l.ead_before_off AS ead_before_crm, s.coll_off AS coll_amt, s.netting_off AS netting_amt,
+    s.guarantee_off AS guarantee_amt, l.rwa_off AS rwa_with_crm, l.rwa_off_without_crm AS rwa_without_crm, p.pct AS pct_of_rwa,
+    0.0 AS outstanding, 0.0 AS interest, 0.0 AS fee, l.ead_after_off AS ead_after_crm, 0.0 AS total
+  FROM lines l JOIN split s USING (line_no) JOIN shares p ON p.line_no = l.line_no AND p.report = 'OFF'
+),
+rep_comb AS (
+  SELECT a.line_no, a.line, a.ead_before_crm + b.ead_before_crm AS ead_before_crm, a.coll_amt + b.coll_amt AS coll_amt,
+    a.netting_amt + b.netting_amt AS netting_amt, a.guarantee_amt + b.guarantee_amt AS guarantee_amt,
+    a.rwa_with_crm + b.rwa_with_crm AS rwa_with_crm, a.rwa_without_crm + b.rwa_without_crm AS rwa_without_crm,
+    p.pct AS pct_of_rwa, a.outstanding + b.outstanding AS outstanding, a.interest + b.interest AS interest, a.fee + b.fee AS fee,
+    a.ead_after_crm + b.ead_after_crm AS ead_after_crm, a.outstanding + b.outstanding AS total
+  FROM rep_on a JOIN rep_off b USING (line_no) JOIN shares p ON p.line_no = a.line_no AND p.report = 'COMBINED'
+)
+"""
+    base = BASE.rstrip() + cte
+    return {
+        "leaf_totals": base + "SELECT * FROM leaf_totals",
+        "hierarchy_rollup": base + "SELECT * FROM lines",
+        "mitigation_split": base + "SELECT * FROM split",
+        "report_rwa_share": base + "SELECT report, line_no, pct FROM shares",
+        "report_on_balance": base + "SELECT * FROM rep_on",
+        "report_off_balance": base + "SELECT * FROM rep_off",
+        "report_combined": base + "SELECT * FROM rep_comb",
+    }
+
+
 DUCKDB_SQL: dict[str, str] = {name: BASE + final for name, final in _FINAL.items()}
+DUCKDB_SQL.update(_report_sql())
