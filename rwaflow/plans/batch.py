@@ -136,11 +136,11 @@ class CapitalRun:
     # ---- protection ----------------------------------------------------------------------------------
     @cached_property
     def collateral(self) -> DataFrame:
-        return protection.classify_collateral(self.collateral_landing.settled, self.params)
+        return self._stage(protection.classify_collateral(self.collateral_landing.settled, self.params), "collateral")
 
     @cached_property
     def guarantees(self) -> DataFrame:
-        return protection.classify_guarantees(self.guarantee_landing.settled)
+        return self._stage(protection.classify_guarantees(self.guarantee_landing.settled), "guarantees")
 
     # ---- exposure classification ---------------------------------------------------------------------
     @cached_property
