@@ -20,8 +20,22 @@ from rwaflow.plans.batch import CapitalRun
 from rwaflow.session import checkpoint_dir, output_root
 
 
+_RUNS: dict[tuple[str, str, bool], CapitalRun] = {}
+
+
 def _run(spark: SparkSession, data_dir: str, staged: bool = False) -> CapitalRun:
-    return CapitalRun(spark, data_dir, materialize_stages=staged and checkpoint_dir(spark) is not None)
+    """The run over `data_dir` in this session: one per folder, so every query of a month-end run shares
+    the stages already computed (a folder holds one immutable snapshot of the extracts)."""
+    staged = staged and checkpoint_dir(spark) is not None
+    key = (spark.sparkContext.applicationId, data_dir, staged)
+    if key not in _RUNS:
+        _RUNS[key] = CapitalRun(spark, data_dir, materialize_stages=staged)
+    return _RUNS[key]
+
+
+def forget_runs() -> None:
+    """Drop the shared runs, e.g. after the extracts in a folder were replaced."""
+    _RUNS.clear()
 
 
 def _exposures(spark, data_dir) -> DataFrame:
