@@ -19,8 +19,6 @@ MIN_ORIGINAL_YEARS = 1.0
 MIN_REMAINING_YEARS = 0.25
 HORIZON_YEARS = 5.0
 
-EXPOSURE_KEYS = ["exposure_id", "customer_id"]
-
 
 def qualifying_collateral(collateral: DataFrame) -> DataFrame:
     """Eligible items with at least a year's original term and a quarter left."""
