@@ -147,16 +147,17 @@ class CapitalRun:
     def exposures_basic(self) -> DataFrame:
         """Row-level exposure columns: maturities, gross, retail amount, provision, CCF, EAD before CRM."""
         df = classify.with_basics(self.exposure_landing.settled, self.params)
-        return classify.with_ead_before_crm(classify.with_ccf(df, self.params))
+        return self._stage(classify.with_ead_before_crm(classify.with_ccf(df, self.params)), "exposures")
 
     @cached_property
     def customer_table(self) -> DataFrame:
-        return classify.customer_table(
+        table = classify.customer_table(
             classify.exposure_customer_sums(self.exposures_basic),
             self.customer_attributes,
             classify.collateral_customer_sums(self.collateral_landing.settled),
             self.params,
         )
+        return self._stage(table, "customers")
 
     @cached_property
     def exposures_with_customer(self) -> DataFrame:
