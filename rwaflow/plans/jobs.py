@@ -463,7 +463,7 @@ def capital_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = output_root(spark)
     if root:
-        return run_plan.run_capital_batch(spark, data_dir, root).capital_batch
+        return run_plan.run_capital_batch(spark, data_dir, root, run=_run(spark, data_dir, staged=True)).capital_batch
     return _run(spark, data_dir, staged=True).capital_batch
 
 
@@ -538,7 +538,7 @@ def output_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch, keep its side tables, then recompute the exposures against the stored tables only."""
     folder = run_plan.scratch_folder(spark, "rescore")
-    run_plan.run_capital_batch(spark, data_dir, folder)
+    run_plan.run_capital_batch(spark, data_dir, folder, run=_run(spark, data_dir, staged=True))
     return run_plan.RescoreRun(spark, data_dir, folder).capital_batch
 
 

@@ -54,3 +54,12 @@ def test_top_level_lines_add_up_to_the_mapped_portfolio(spark, small_dir):
     top = lines.where(F.col("line_no").isin(1, 2, 5, 6, 7, 8, 11, 16, 24, 25, 26)).agg(F.sum("ead_before_on")).first()[0]
     total = leaves.agg(F.sum("ead_before_on")).first()[0]
     assert abs(top - total) <= 1e-9 * max(1.0, abs(total))
+
+
+def test_rescore_matches_the_batch_on_shared_exposures(spark, small_dir):
+    from frames import compare_rows
+
+    batch = {r["exposure_id"]: tuple(r) for r in jobs.capital_batch(spark, small_dir).collect()}
+    rescored = {r["exposure_id"]: tuple(r) for r in jobs.rescore_exposures(spark, small_dir).collect()}
+    assert set(batch) <= set(rescored)
+    assert not compare_rows([rescored[k] for k in batch], list(batch.values()))
