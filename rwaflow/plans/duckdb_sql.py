@@ -682,5 +682,23 @@ rep_comb AS (
     }
 
 
+_PROFILED = (
+    ("exposure", "outstanding_amt"), ("exposure", "outstanding_amt_lcy"), ("exposure", "accrued_interest_lcy"),
+    ("exposure", "outstanding_fees_penalties_lcy"), ("exposure", "specific_provision"), ("collateral", "coll_value"),
+    ("guarantee", "guarantee_value"), ("netting", "netting_exposure_value"),
+)
+_cells = " UNION ALL ".join(f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS cell FROM {t}" for t, c in _PROFILED)
+_FINAL["amount_quality_profile"] = f"""
+SELECT table_name, column_name, count(*) AS n_rows,
+  count(*) FILTER (WHERE cell IS NULL) AS n_null,
+  count(*) FILTER (WHERE cell IN ('', ' ', 'NA', 'N/A')) AS n_token,
+  count(*) FILTER (WHERE cell IS NOT NULL AND cell NOT IN ('', ' ', 'NA', 'N/A') AND NOT regexp_full_match(trim(cell, ' '), '{DECIMAL_RE}')) AS n_bad,
+  count(*) FILTER (WHERE cell NOT IN ('', ' ', 'NA', 'N/A') AND regexp_full_match(trim(cell, ' '), '{DECIMAL_RE}')
+    AND TRY_CAST(trim(cell, ' ') AS DECIMAL(38,4)) < 0) AS n_negative,
+  count(*) FILTER (WHERE cell NOT IN ('', ' ', 'NA', 'N/A') AND regexp_full_match(trim(cell, ' '), '{DECIMAL_RE}')
+    AND trim(cell, ' ') <> cell) AS n_padded
+FROM ({_cells}) GROUP BY table_name, column_name
+"""
+
 DUCKDB_SQL: dict[str, str] = {name: BASE + final for name, final in _FINAL.items()}
 DUCKDB_SQL.update(_report_sql())
