@@ -682,6 +682,19 @@ rep_comb AS (
     }
 
 
+_FINAL["unmapped_keys_audit"] = f"""
+SELECT lookup, key, count(*) AS n FROM (
+  SELECT 'counterparty_map' AS lookup, raw_type || raw_sub_type AS key FROM cpl
+  UNION ALL SELECT 'product_map', product_key FROM ex5 WHERE NOT product_direct
+  UNION ALL SELECT 'asset_class_map', asset_class_key FROM ex7 WHERE asset_class_fixed IS NULL
+  UNION ALL SELECT 'risk_weights', rw_key FROM ex11
+  UNION ALL SELECT 'collateral_map', CASE WHEN coll_type IN {_DEBT} THEN coll_type || rating_code || original_band
+                                          ELSE coll_type || rating_code END FROM coll_b
+) k
+WHERE key IS NULL OR NOT EXISTS (SELECT 1 FROM maps m WHERE m.block = k.lookup AND m.map_key = k.key)
+GROUP BY lookup, key
+"""
+
 _PROFILED = (
     ("exposure", "outstanding_amt"), ("exposure", "outstanding_amt_lcy"), ("exposure", "accrued_interest_lcy"),
     ("exposure", "outstanding_fees_penalties_lcy"), ("exposure", "specific_provision"), ("collateral", "coll_value"),
