@@ -695,6 +695,35 @@ WHERE key IS NULL OR NOT EXISTS (SELECT 1 FROM maps m WHERE m.block = k.lookup A
 GROUP BY lookup, key
 """
 
+_CLASSIFY_COLUMNS = (
+    "original_maturity, residual_maturity, retail_flag, transactor_flag, regulatory_retail_flag, product, sub_product, "
+    "asset_class, asset_sub_class, provision_ratio, provision_band, exposure_rating, ltv, ltv_band, ccf_code, re_eligible, "
+    "rw_key, risk_weight, rw_cc, exposure_share"
+)
+_FINAL["classify_portfolio"] = f"SELECT exposure_id, {_CLASSIFY_COLUMNS}, coll_adj AS coll_maturity_adjusted FROM credited"
+_FINAL["mitigate_portfolio"] = (
+    "SELECT exposure_id, coll_amt, CAST(netting_amt AS DOUBLE) AS netting_amt, guar_adj AS guar_maturity_adjusted, guarantee_amt, "
+    "ead_before_on, ead_before_off, ead_after_on, ead_after_off FROM credited"
+)
+_FINAL["percent_labels"] = (
+    "SELECT collateral_id, "
+    "CASE WHEN haircut_rate IS NULL THEN NULL ELSE CAST(CAST(round(CAST(haircut_rate AS DECIMAL(38,18)) * 100, 2) AS DECIMAL(38,2)) AS VARCHAR) || '%' END AS haircut_label, "
+    "CASE WHEN share IS NULL THEN NULL ELSE CAST(CAST(round(CAST(share AS DECIMAL(38,18)) * 100, 2) AS DECIMAL(38,2)) AS VARCHAR) || '%' END AS share_label "
+    "FROM coll"
+)
+_FINAL["output_projection"] = (
+    "SELECT c.exposure_id, c.customer_id, source_class, sub_type_code, manual_class, product_type, outstanding_orig, c.outstanding, "
+    "c.interest, c.fees, currency, start_date, maturity_date, reporting_date, provision, past_due_flag, issue_agency, issue_rating, "
+    "original_maturity, residual_maturity, income_currency, cpty_type, cpty_sub_type, CAST(retail_amount AS DOUBLE) AS retail_amount, "
+    "retail_flag, transactor_flag, regulatory_retail_flag, product, sub_product, asset_class, asset_sub_class, provision_ratio, "
+    "provision_band, exposure_rating, ltv, ltv_band, ccf_code, re_eligible, rw_key, risk_weight, rw_cc, exposure_share, "
+    "coll_adj AS coll_maturity_adjusted, c.coll_amt, CAST(c.netting_amt AS DOUBLE) AS netting_amt, "
+    "guar_adj AS guar_maturity_adjusted, c.guarantee_amt, c.ead_before_on, c.ead_before_off, c.ead_after_on, c.ead_after_off, "
+    "b.rwa_on, b.rwa_off, b.rwa_total, b.rwa_on_without_crm, b.rwa_off_without_crm, b.rwa_total_without_crm "
+    "FROM credited c JOIN (SELECT exposure_id, rwa_on, rwa_off, rwa_total, rwa_on_without_crm, rwa_off_without_crm, "
+    "rwa_total_without_crm FROM batch) b USING (exposure_id)"
+)
+
 _PROFILED = (
     ("exposure", "outstanding_amt"), ("exposure", "outstanding_amt_lcy"), ("exposure", "accrued_interest_lcy"),
     ("exposure", "outstanding_fees_penalties_lcy"), ("exposure", "specific_provision"), ("collateral", "coll_value"),
