@@ -76,6 +76,11 @@ def parameters_for(spark: SparkSession, data_dir: str, grid: DataFrame) -> Param
     return _PARAMETERS[key]
 
 
+def forget_parameters() -> None:
+    """Drop the derived parameter sets, so that the next run reads its workbook again."""
+    _PARAMETERS.clear()
+
+
 class CapitalRun:
     """One run over the raw tables in `data_dir` (one `<table>.parquet` per extract)."""
 

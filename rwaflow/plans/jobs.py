@@ -16,8 +16,8 @@ from rwaflow.functions.keys import strict_key
 from rwaflow.functions.labels import percent_label
 from rwaflow.operators import accounts, counterparty, quality, report
 from rwaflow.plans import run as run_plan
-from rwaflow.plans.batch import CapitalRun
-from rwaflow.session import checkpoint_dir, output_root
+from rwaflow.plans.batch import CapitalRun, forget_parameters
+from rwaflow.session import output_root
 
 
 _RUNS: dict[tuple[str, str, bool], CapitalRun] = {}
@@ -26,7 +26,6 @@ _RUNS: dict[tuple[str, str, bool], CapitalRun] = {}
 def _run(spark: SparkSession, data_dir: str, staged: bool = False) -> CapitalRun:
     """The run over `data_dir` in this session: one per folder, so every query of a month-end run shares
     the stages already computed (a folder holds one immutable snapshot of the extracts)."""
-    staged = staged and checkpoint_dir(spark) is not None
     key = (spark.sparkContext.applicationId, data_dir, staged)
     if key not in _RUNS:
         _RUNS[key] = CapitalRun(spark, data_dir, materialize_stages=staged)
@@ -36,6 +35,7 @@ def _run(spark: SparkSession, data_dir: str, staged: bool = False) -> CapitalRun
 def forget_runs() -> None:
     """Drop the shared runs, e.g. after the extracts in a folder were replaced."""
     _RUNS.clear()
+    forget_parameters()
 
 
 def _exposures(spark, data_dir) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. AQE re-plans joins at run time: it turns a join into a broadcast
@@ -33,40 +31,44 @@ def build_session(master: str | None = None, app_name: str = "rwaflow", conf: di
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the cluster (spark.checkpoint.dir), if any.
-
-    A session running in local mode without one gets a fresh folder of its own under the system temp
-    folder (there is no cluster to share it with); a cluster session without one gets None.
-    """
+def staging_root(spark: SparkSession) -> str:
+    """Folder for intermediate tables, shared by driver and executors: spark.checkpoint.dir, else the warehouse folder."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rwaflow-checkpoint-"))
-        return sc.getCheckpointDir()
-    return None
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_staged"
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+_staged: dict[str, list[str]] = {}
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute a stage once for several consumers and cut its lineage.
 
-    With a shared checkpoint folder the stage is written there as a Parquet table and read back, so a lost
-    executor does not force a recompute, later plans start from the stored files, and each consumer reads
-    only the columns it needs. Without one, the stage is persisted in memory and on disk; Spark recomputes
-    lost blocks from lineage.
+    The stage is written as a Parquet table below `staging_root` and read back, so a lost executor does not
+    force a recompute, later plans start from the stored files, and each consumer reads only its columns.
     """
-    folder = checkpoint_dir(df.sparkSession)
-    if folder is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{folder.rstrip('/')}/rwaflow-{name}-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{staging_root(spark)}/rwaflow-{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    _staged.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_staged(spark: SparkSession, since: int = 0) -> None:
+    """Delete the stages that this session has written after its first `since` ones; their DataFrames end with them."""
+    paths = _staged.get(spark.sparkContext.applicationId, [])
+    for path in paths[since:]:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    del paths[since:]
+
+
+def staged_count(spark: SparkSession) -> int:
+    """How many stages this session holds, for `release_staged`."""
+    return len(_staged.get(spark.sparkContext.applicationId, []))
 
 
 def output_root(spark: SparkSession) -> str | None:
