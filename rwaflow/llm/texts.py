@@ -121,6 +121,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
             there = count[short] > k
             total[there] = mix(total[there] * np.uint64(_BASE) + hashes[begin[there] + k])
         shingles, owner = np.concatenate([shingles, total]), np.concatenate([owner, short])
-    keys = np.unique((owner.astype(np.uint64) << np.uint64(HASH_BITS)) | (shingles >> np.uint64(64 - HASH_BITS)))
+    keys = np.sort((owner.astype(np.uint64) << np.uint64(HASH_BITS)) | (shingles >> np.uint64(64 - HASH_BITS)))
+    if len(keys):
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
     bounds = np.searchsorted(keys, np.arange(len(offsets), dtype=np.uint64) << np.uint64(HASH_BITS)) if len(offsets) <= SLICE_ROWS else np.append(np.searchsorted(keys, np.arange(SLICE_ROWS, dtype=np.uint64) << np.uint64(HASH_BITS)), len(keys))
     return keys & np.uint64((1 << HASH_BITS) - 1), bounds
