@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rwaflow.llm.tables import arrow, small
-from rwaflow.llm.texts import SpanHash, flat, slices
+from rwaflow.llm.texts import SpanHash, flat, mix, slices
 from rwaflow.session import materialize
 
 LENGTH = 100
@@ -73,10 +73,19 @@ def _runs(length: int):
     def step(batch: pa.RecordBatch) -> Iterator[dict]:
         for part, data, offsets, begin in _pieces(batch, length):
             anchor, content, row, start, n, ahead = runs(data, offsets, length)
+            # What repeats within the slice is settled here, and spread out so that no frequent passage fills a task.
+            doc = part.column("doc_id").to_numpy()[row]
+            order = np.lexsort((start, doc, content))
+            new = np.append(True, content[order[1:]] != content[order[:-1]])[: len(order)]
+            first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+            copy = np.zeros(len(order), bool)
+            copy[order] = (doc[order] != doc[first]) | (start[order] != start[first])
+            anchor = np.where(copy, mix(content + mix(doc.astype(np.uint64) << np.uint64(24) ^ start.astype(np.uint64))), anchor)
             yield {
+                "copy": pa.array(copy),
                 "anchor": pa.array(anchor.view(np.int64)),
                 "content": pa.array(content.view(np.int64)),
-                "doc": part.column("doc_id").take(pa.array(row)),
+                "doc": pa.array(doc),
                 "start": pa.array(start + begin),
                 "n": pa.array(n.astype(np.int16)),
                 "ahead": pa.array(ahead.astype(np.int16)),
@@ -203,11 +212,11 @@ def _windows(length: int):
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of bytes, possibly overlapping, covered by windows that occur earlier: doc, start, end."""
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = arrow(docs, _runs(length), "anchor long, content long, doc long, start long, n short, ahead short")
+    found = arrow(docs, _runs(length), "copy boolean, anchor long, content long, doc long, start long, n short, ahead short")
     by_anchor = Window.partitionBy("anchor")
     place = F.struct("doc", "start")
     found = found.withColumn("mixed", F.min("content").over(by_anchor) < F.max("content").over(by_anchor))
-    found = found.withColumn("copy", F.min(place).over(Window.partitionBy("anchor", "content")) < place).where("copy or mixed")
+    found = found.withColumn("copy", F.col("copy") | (F.min(place).over(Window.partitionBy("anchor", "content")) < place)).where("copy or mixed")
     found = materialize(found.select(F.when(~F.col("copy"), F.col("anchor")).alias("anchor"), "doc", "start", "n", "ahead"), "runs")
     whole = found.where("anchor is null").select("doc", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
 
