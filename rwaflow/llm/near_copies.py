@@ -17,17 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rwaflow.llm.tables import arrow, components, hamming, small
+from rwaflow.llm.tables import arrow, components, small
 from rwaflow.llm.texts import HASH_BITS, LOWER, flat, mix, shingle_sets, slices
 from rwaflow.session import materialize
 
-PARITY_WORDS = 8  # 64-bit words of the parity sketch
+PARITY_WORDS = 8  # 64-bit words of the smallest parity sketch; larger sets have two bits for each shingle
 PIVOT_ROUNDS = 2  # rounds that compare with one pivot for each part before the remaining pairs are listed
 
-PARITY = [f"parity_{i}" for i in range(PARITY_WORDS)]
 
 
 def size_bands(percent: int, most: int = 1 << 40) -> np.ndarray:
@@ -57,6 +56,25 @@ def _segments(sets: np.ndarray, bounds: np.ndarray, part: np.ndarray) -> tuple[n
     return starts, np.searchsorted(bounds, starts, "right") - 1
 
 
+def parity_bits(spread: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity sketches of all sets in one array of 64-bit words, and each set's offsets in it.
+
+    A shingle flips the bit that its hash names. Lengths are powers of two, so halves can be folded onto each other.
+    """
+    words = np.maximum(PARITY_WORDS, 1 << np.ceil(np.log2(np.maximum(size, 1) / 32)).astype(np.int64).clip(0))
+    offsets = np.append(0, np.cumsum(words))
+    place = (spread & np.repeat(words * 64 - 1, size).astype(np.uint64)).astype(np.int64) + np.repeat(offsets[:-1] * 64, size)
+    odd = (np.bincount(place, minlength=offsets[-1] * 64) & 1).astype(np.uint8)
+    return offsets, np.packbits(odd, bitorder="little").view(np.int64)
+
+
+def parity_distance(a: Column, b: Column) -> Column:
+    """Bits in which two parity sketches differ, the longer folded to the length of the shorter."""
+    fold = lambda x, n: F.when(F.size(x) > n, F.transform(F.slice(x, 1, n), lambda v, i: F.aggregate(F.sequence(F.lit(1), (F.size(x) / n).cast("int") - 1), v, lambda t, k: t.bitwiseXOR(F.get(x, i + k * n))))).otherwise(x)
+    n = F.least(F.size(a), F.size(b))
+    return F.aggregate(F.zip_with(fold(a, n), fold(b, n), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+
+
 def _sketch(words: int, percent: int):
     edges = size_bands(percent)
     parts, spare = part_counts(edges, percent)
@@ -70,15 +88,11 @@ def _sketch(words: int, percent: int):
             begin = bounds[:-1][full]
             spread = mix(sets)
             identity = np.zeros((2, len(size)), np.uint64)
-            parity = np.zeros((PARITY_WORDS, len(size)), np.uint64)
+            length, bits = parity_bits(spread, size)
             keys, owners = [], []
             if len(full):
                 identity[0, full] = np.bitwise_xor.reduceat(spread, begin)
                 identity[1, full] = np.add.reduceat(spread * spread, begin)
-                bit = np.uint64(1) << (spread & np.uint64(63))
-                word = (spread >> np.uint64(6)) % np.uint64(PARITY_WORDS)
-                for i in range(PARITY_WORDS):
-                    parity[i, full] = np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), begin)
                 own = np.searchsorted(edges, np.maximum(size, 1), "right") - 1
                 for band in (own, own + 1):
                     count = np.repeat(parts[band], size).astype(np.uint64)
@@ -104,7 +118,7 @@ def _sketch(words: int, percent: int):
                 "n": pa.array(size),
                 "a": pa.array(identity[0].view(np.int64)),
                 "b": pa.array(identity[1].view(np.int64)),
-                **{c: pa.array(parity[i].view(np.int64)) for i, c in enumerate(PARITY)},
+                "parity": pa.ListArray.from_arrays(pa.array(length.astype(np.int32)), pa.array(bits)),
                 "parts": pa.ListArray.from_arrays(pa.array(ends), pa.array(key[order].astype(np.uint64).view(np.int64))),
             }
 
@@ -139,7 +153,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    fields = "doc_id long, n long, a long, b long, " + ", ".join(f"{c} long" for c in PARITY) + ", parts array<long>"
+    fields = "doc_id long, n long, a long, b long, parity array<long>, parts array<long>"
     rows = materialize(arrow(docs, _sketch(words, percent), fields), "sketches")
     known = rows.where("doc_id is not null and n > 0")
     classes = materialize(known.groupBy("n", "a", "b").agg(F.min("doc_id").alias("doc")), "classes")
@@ -149,7 +163,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     parts = single.select(F.explode("parts").alias("part"), F.col("doc_id").alias("doc")).withColumn("shared", same)
     parts = materialize(parts.where("shared > 1").select("part", "doc"), "parts")
     met = materialize(parts.select("doc").distinct(), "met")
-    sketches = materialize(single.select(F.col("doc_id").alias("doc"), "n", *PARITY).join(small(met), "doc", "left_semi"), "met")
+    sketches = materialize(single.select(F.col("doc_id").alias("doc"), "n", "parity").join(small(met), "doc", "left_semi"), "met")
     sets = materialize(arrow(docs.join(small(met.withColumnRenamed("doc", "doc_id")), "doc_id", "left_semi"), _sets(words), "doc long, shingles array<long>").dropDuplicates(["doc"]), "sets")
 
     links = None
@@ -160,7 +174,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             current = current.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         else:
             current = current.withColumn("component", F.col("doc"))
-        split = current.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("doc", "n", "component", *PARITY), F.xxhash64("doc", F.lit(turn))).alias("pivot")).where("low < high")
+        split = current.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("doc", "n", "component", "parity"), F.xxhash64("doc", F.lit(turn))).alias("pivot")).where("low < high")
         split = materialize(split.select("part", "pivot"), "split")
         if split.isEmpty():
             break
@@ -169,10 +183,10 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             other = F.col("pivot")
         else:
             rest = materialize(current.join(split.select("part"), "part", "left_semi"), "rest")
-            pairs = rest.alias("c").join(rest.select("part", F.struct("doc", "n", "component", *PARITY).alias("pivot")).alias("p"), "part").where("c.component < pivot.component")
+            pairs = rest.alias("c").join(rest.select("part", F.struct("doc", "n", "component", "parity").alias("pivot")).alias("p"), "part").where("c.component < pivot.component")
             other = F.col("pivot")
         joint = F.col("c.n") + other["n"]
-        near = hamming([F.col(f"c.{c}") for c in PARITY], [other[c] for c in PARITY]) * (100 + percent) <= joint * (100 - percent)
+        near = parity_distance(F.col("c.parity"), other["parity"]) * (100 + percent) <= joint * (100 - percent)
         sized = F.least(F.col("c.n"), other["n"]) * 100 >= percent * F.greatest(F.col("c.n"), other["n"])
         pairs = pairs.where((F.col("c.component") != other["component"]) & sized & near)
         pairs = materialize(pairs.select(F.least("c.doc", other["doc"]).alias("x"), F.greatest("c.doc", other["doc"]).alias("y")).distinct(), "pairs")
