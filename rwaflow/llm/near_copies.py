@@ -17,15 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rwaflow.llm.tables import arrow, components, small
 from rwaflow.llm.texts import HASH_BITS, LOWER, flat, mix, shingle_sets, slices
 from rwaflow.session import materialize
 
+FOLDED = 4  # 64-bit words of the folded sketch that is compared first
 PARITY_WORDS = 8  # 64-bit words of the smallest parity sketch; larger sets have two bits for each shingle
-PIVOT_ROUNDS = 2  # rounds that compare with one pivot for each part before the remaining pairs are listed
 
 
 
@@ -157,42 +157,51 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     rows = materialize(arrow(docs, _sketch(words, percent), fields), "sketches")
     known = rows.where("doc_id is not null and n > 0")
     classes = materialize(known.groupBy("n", "a", "b").agg(F.min("doc_id").alias("doc")), "classes")
-    single = known.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    single = known.join(small(classes.select(F.col("doc").alias("doc_id")), 16), "doc_id", "left_semi")
 
-    same = F.count("*").over(_by("part"))
+    same = F.count("*").over(Window.partitionBy("part"))
     parts = single.select(F.explode("parts").alias("part"), F.col("doc_id").alias("doc")).withColumn("shared", same)
-    parts = materialize(parts.where("shared > 1").select("part", "doc"), "parts")
+    parts = materialize(parts.where("shared > 1"), "parts")
     met = materialize(parts.select("doc").distinct(), "met")
-    sketches = materialize(single.select(F.col("doc_id").alias("doc"), "n", "parity").join(small(met), "doc", "left_semi"), "met")
-    sets = materialize(arrow(docs.join(small(met.withColumnRenamed("doc", "doc_id")), "doc_id", "left_semi"), _sets(words), "doc long, shingles array<long>").dropDuplicates(["doc"]), "sets")
+    sketches = single.select(F.col("doc_id").alias("doc"), "n", "parity").join(small(met, 16), "doc", "left_semi")
+    short = [F.aggregate(F.filter("parity", lambda x, i: i % FOLDED == k), F.lit(0).cast("long"), lambda t, x: t.bitwiseXOR(x)).alias(f"folded_{k}") for k in range(FOLDED)]
+    sketches = materialize(sketches.dropDuplicates(["doc"]).select("*", *short), "met")
+    sets = arrow(docs.join(small(met.withColumnRenamed("doc", "doc_id"), 16), "doc_id", "left_semi"), _sets(words), "doc long, shingles array<long>")
+    sets = materialize(sets, "sets").dropDuplicates(["doc"])
+
+    def near(a: str, b: str) -> Column:
+        """Whether sizes and parity sketches of two documents allow the similarity."""
+        x, y = F.col(f"{a}.n"), F.col(f"{b}.n")
+        sized = F.least(x, y) * 100 >= percent * F.greatest(x, y)
+        folded = sum((F.bit_count(F.col(f"{a}.folded_{k}").bitwiseXOR(F.col(f"{b}.folded_{k}"))) for k in range(FOLDED)), F.lit(0))
+        allowed = (x + y) * (100 - percent)
+        return sized & (folded * (100 + percent) <= allowed) & (parity_distance(F.col(f"{a}.parity"), F.col(f"{b}.parity")) * (100 + percent) <= allowed)
 
     links = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        found = components(links, "x", "y") if links is not None else None  # of the links so far
-        current = parts.join(sketches, "doc")
-        if found is not None:
-            current = current.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        else:
+    # First all documents of a part are compared with its first one in a random order, then with its last one, which
+    # settles parts of up to three. Of larger parts, documents that are still apart are compared with each other.
+    for turn, pick in enumerate((F.min_by, F.max_by, None)):
+        current = parts.where(F.col("shared") >= turn + 2).select("part", "doc")
+        if links is None:
             current = current.withColumn("component", F.col("doc"))
-        split = current.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("doc", "n", "component", "parity"), F.xxhash64("doc", F.lit(turn))).alias("pivot")).where("low < high")
-        split = materialize(split.select("part", "pivot"), "split")
-        if split.isEmpty():
-            break
-        if turn < PIVOT_ROUNDS:
-            pairs = current.alias("c").join(split.alias("p"), "part")
-            other = F.col("pivot")
         else:
-            rest = materialize(current.join(split.select("part"), "part", "left_semi"), "rest")
-            pairs = rest.alias("c").join(rest.select("part", F.struct("doc", "n", "component", "parity").alias("pivot")).alias("p"), "part").where("c.component < pivot.component")
-            other = F.col("pivot")
-        joint = F.col("c.n") + other["n"]
-        near = parity_distance(F.col("c.parity"), other["parity"]) * (100 + percent) <= joint * (100 - percent)
-        sized = F.least(F.col("c.n"), other["n"]) * 100 >= percent * F.greatest(F.col("c.n"), other["n"])
-        pairs = pairs.where((F.col("c.component") != other["component"]) & sized & near)
-        pairs = materialize(pairs.select(F.least("c.doc", other["doc"]).alias("x"), F.greatest("c.doc", other["doc"]).alias("y")).distinct(), "pairs")
+            found = small(materialize(components(links, "x", "y"), "found").withColumnRenamed("node", "doc"), 32)
+            current = current.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        if pick:
+            split = current.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), pick(F.struct("doc", "component"), F.xxhash64("doc")).alias("pivot"))
+            pairs = current.join(split.where("low < high").select("part", "pivot"), "part").where("component <> pivot.component")
+            pairs = pairs.select(F.least("doc", "pivot.doc").alias("x"), F.greatest("doc", "pivot.doc").alias("y")).distinct()
+            known_sketches = small(sketches, 500)
+            pairs = pairs.join(known_sketches.alias("a"), F.col("x") == F.col("a.doc")).join(known_sketches.alias("b"), F.col("y") == F.col("b.doc"))
+        else:
+            split = current.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            rest = materialize(current.join(split.select("part"), "part", "left_semi").join(small(sketches, 500), "doc"), "rest")
+            pairs = rest.alias("a").join(rest.alias("b"), "part").where("a.component < b.component")
+            pairs = pairs.withColumns({"x": F.least("a.doc", "b.doc"), "y": F.greatest("a.doc", "b.doc")})
+        pairs = materialize(pairs.where(near("a", "b")).select("x", "y").distinct(), "pairs")
         new = materialize(_linked(pairs, sets, percent), "links")
         links = new if links is None else links.union(new)
-    groups = components(links, "x", "y") if links is not None else classes.select(F.col("doc").alias("node"), F.col("doc").alias("component"))
+    groups = components(links, "x", "y")
 
     named = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("n", "a", "b", F.coalesce("component", "doc").alias("component_id"))
     out = rows.select("doc_id", "n", "a", "b").join(named, ["n", "a", "b"], "left")
@@ -200,12 +209,6 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     return out.select("doc_id", F.col("n").alias("n_shingles"), lone.alias("component_id"))
 
 
-def _by(column: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(column)
-
-
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies among all documents: three-word shingles with a similarity of 0.9 or more."""
     return near_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), words=3, percent=90)
