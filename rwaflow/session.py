@@ -57,13 +57,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release_staged(spark: SparkSession, since: int = 0) -> None:
-    """Delete the stages that this session has written after its first `since` ones; their DataFrames end with them."""
+def release_staged(spark: SparkSession, since: int = 0, keep: int = 0) -> None:
+    """Delete the stages that this session has written after its first `since` ones, but for the last `keep`.
+
+    DataFrames that read a deleted stage end with it.
+    """
     paths = _staged.get(spark.sparkContext.applicationId, [])
-    for path in paths[since:]:
+    gone = paths[since : len(paths) - keep]
+    for path in gone:
         target = spark._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
-    del paths[since:]
+    paths[:] = [path for path in paths if path not in gone]
 
 
 def staged_count(spark: SparkSession) -> int:
