@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rwaflow.llm.tables import arrow, small
 from rwaflow.llm.texts import SpanHash, flat, mix, slices
-from rwaflow.session import materialize
+from rwaflow.session import materialize, release_staged, staged_count
 
 ROLL = 2  # lines that decide on a cut
 CUT = 3  # one line in so many ends a chunk
@@ -62,13 +62,17 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
     The first place, by doc_id and then by place, of each repeated chunk is not among them.
     """
+    mark = staged_count(docs.sparkSession)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     cut = materialize(arrow(docs, _cut, "doc_id long, place long, lines long, digest long, chunk binary"), "chunks")
     often = materialize(cut.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1").select("digest"), "often")
     again = cut.join(small(often), "digest", "left_semi")
     first = again.groupBy("digest", "chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times")).where("times > 1")
     # The join compares the bytes, not only their digests.
-    return again.join(first, ["digest", "chunk"]).where(F.struct("doc_id", "place") != F.col("first")).select("doc_id", "place", "lines", "digest").distinct()
+    later = again.join(first, ["digest", "chunk"]).where(F.struct("doc_id", "place") != F.col("first"))
+    removed = materialize(later.select("doc_id", "place", "lines", "digest").distinct(), "removed")
+    release_staged(docs.sparkSession, mark, keep=1)
+    return removed
 
 
 def _strip(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -105,7 +109,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Null texts and documents that were blank before stay as they are, as do rows without a doc_id. Rows of one doc_id
     are one document.
     """
-    removed = materialize(repeated_chunks(docs), "removed")
+    removed = repeated_chunks(docs)
     left = without_chunks(docs, removed)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
@@ -117,6 +121,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the runs of lines they share with earlier ones: doc_id, text, n_removed_lines."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    removed = materialize(repeated_chunks(docs), "removed")
+    removed = repeated_chunks(docs)
     counts = materialize(removed.groupBy("doc_id").agg(F.sum("lines").alias("n_removed_lines")), "counts")
     return without_chunks(docs, removed).join(small(counts), "doc_id", "left").select("doc_id", "text", F.coalesce("n_removed_lines", F.lit(0)).alias("n_removed_lines"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rwaflow.llm.tables import arrow, components, small
 from rwaflow.llm.texts import HASH_BITS, LOWER, flat, mix, shingle_sets, slices
-from rwaflow.session import materialize
+from rwaflow.session import materialize, release_staged, staged_count
 
 FOLDED = 4  # 64-bit words of the folded sketch that is compared first
 PARITY_WORDS = 8  # 64-bit words of the smallest parity sketch; larger sets have two bits for each shingle
@@ -152,6 +152,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     shingle and no link. Rows of one doc_id are taken as one document; rows without a doc_id keep a null component_id.
     """
     spark = docs.sparkSession
+    mark = staged_count(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     fields = "doc_id long, n long, a long, b long, parity array<long>, parts array<long>"
     rows = materialize(arrow(docs, _sketch(words, percent), fields), "sketches")
@@ -163,9 +164,13 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     parts = single.select(F.explode("parts").alias("part"), F.col("doc_id").alias("doc")).withColumn("shared", same)
     parts = materialize(parts.where("shared > 1"), "parts")
     met = materialize(parts.select("doc").distinct(), "met")
+    identities = materialize(rows.select("doc_id", "n", "a", "b"), "identities")
     sketches = single.select(F.col("doc_id").alias("doc"), "n", "parity").join(small(met, 16), "doc", "left_semi")
     short = [F.aggregate(F.filter("parity", lambda x, i: i % FOLDED == k), F.lit(0).cast("long"), lambda t, x: t.bitwiseXOR(x)).alias(f"folded_{k}") for k in range(FOLDED)]
     sketches = materialize(sketches.dropDuplicates(["doc"]).select("*", *short), "met")
+    # The sketches are the largest stage; parts, identities and the sketches of documents that met have what is needed.
+    stages = staged_count(spark) - mark
+    release_staged(spark, mark, keep=stages - 1)
     sets = arrow(docs.join(small(met.withColumnRenamed("doc", "doc_id"), 16), "doc_id", "left_semi"), _sets(words), "doc long, shingles array<long>")
     sets = materialize(sets, "sets").dropDuplicates(["doc"])
 
@@ -204,9 +209,11 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     groups = components(links, "x", "y")
 
     named = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("n", "a", "b", F.coalesce("component", "doc").alias("component_id"))
-    out = rows.select("doc_id", "n", "a", "b").join(named, ["n", "a", "b"], "left")
+    out = identities.join(named, ["n", "a", "b"], "left")
     lone = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return out.select("doc_id", F.col("n").alias("n_shingles"), lone.alias("component_id"))
+    out = materialize(out.select("doc_id", F.col("n").alias("n_shingles"), lone.alias("component_id")), "groups")
+    release_staged(spark, mark, keep=1)
+    return out
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +226,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
     Rows without a doc_id stay; of several rows with one doc_id, one stays.
     """
-    groups = materialize(near_groups(docs), "groups")
+    groups = near_groups(docs)
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("times"), F.min("component_id").alias("component_id"))
     lost = ids.where("component_id <> doc_id").select("doc_id")
     again = ids.where("component_id = doc_id and times > 1").select("doc_id")

@@ -23,6 +23,7 @@ def arrow(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[dict] | Itera
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             for out in step(batch):
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) and c.type == f.type else pa.array(c, f.type) if not isinstance(c, pa.Array) else c.cast(f.type) for c, f in zip(out.values(), target, strict=True)], schema=target)
 
