@@ -185,15 +185,16 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     links = None
     # First all documents of a part are compared with its first one in a random order, then with its last one, which
     # settles parts of up to three. Of larger parts, documents that are still apart are compared with each other.
-    for turn, pick in enumerate((F.min_by, F.max_by, None)):
-        current = parts.where(F.col("shared") >= turn + 2).select("part", "doc")
+    # Two more orders before that bring large groups together, so few documents are still apart.
+    for turn, (pick, order) in enumerate(((F.min_by, 0), (F.max_by, 0), (F.min_by, 1), (F.max_by, 1), (None, 0))):
+        current = parts.where(F.col("shared") >= min(turn, 2) + 2).select("part", "doc")
         if links is None:
             current = current.withColumn("component", F.col("doc"))
         else:
             found = small(materialize(components(links, "x", "y"), "found").withColumnRenamed("node", "doc"), 32)
             current = current.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         if pick:
-            split = current.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), pick(F.struct("doc", "component"), F.xxhash64("doc")).alias("pivot"))
+            split = current.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), pick(F.struct("doc", "component"), F.xxhash64("doc", F.lit(order))).alias("pivot"))
             pairs = current.join(split.where("low < high").select("part", "pivot"), "part").where("component <> pivot.component")
             pairs = pairs.select(F.least("doc", "pivot.doc").alias("x"), F.greatest("doc", "pivot.doc").alias("y")).distinct()
             known_sketches = small(sketches, 500)
