@@ -26,7 +26,7 @@ from rwaflow.session import materialize, release_staged, staged_count
 
 FOLDED = 4  # 64-bit words of the folded sketch that is compared first
 PARITY_WORDS = 8  # 64-bit words of the smallest parity sketch; larger sets have two bits for each shingle
-
+BEFORE = 8  # parts just before a part, by which a pair that has met in one of them is left out
 
 
 def size_bands(percent: int, most: int = 1 << 40) -> np.ndarray:
@@ -174,18 +174,20 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     sets = arrow(docs.join(small(met.withColumnRenamed("doc", "doc_id"), 16), "doc_id", "left_semi"), _sets(words), "doc long, shingles array<long>")
     sets = materialize(sets, "sets").dropDuplicates(["doc"])
 
-    def near(a: str, b: str) -> Column:
-        """Whether sizes and parity sketches of two documents allow the similarity."""
+    def near(a: str, b: str, first: Column = F.lit(True)) -> Column:
+        """Whether sizes and parity sketches of two documents allow the similarity; `first` is asked before the long sketch."""
         x, y = F.col(f"{a}.n"), F.col(f"{b}.n")
         sized = F.least(x, y) * 100 >= percent * F.greatest(x, y)
         folded = sum((F.bit_count(F.col(f"{a}.folded_{k}").bitwiseXOR(F.col(f"{b}.folded_{k}"))) for k in range(FOLDED)), F.lit(0))
         allowed = (x + y) * (100 - percent)
-        return sized & (folded * (100 + percent) <= allowed) & (parity_distance(F.col(f"{a}.parity"), F.col(f"{b}.parity")) * (100 + percent) <= allowed)
+        return sized & (folded * (100 + percent) <= allowed) & first & (parity_distance(F.col(f"{a}.parity"), F.col(f"{b}.parity")) * (100 + percent) <= allowed)
 
     links = None
+    before = Window.partitionBy("doc").orderBy("part").rowsBetween(-BEFORE, -1)
     # First all documents of a part are compared with its first one in a random order, then with its last one, which
     # settles parts of up to three. Of larger parts, documents that are still apart are compared with each other.
-    # Two more orders before that bring large groups together, so few documents are still apart.
+    # Two more orders before that bring large groups together, so few documents are still apart. Close documents meet in
+    # most of their parts, so a pair is passed over where it also met shortly before; its first meeting always counts.
     for turn, (pick, order) in enumerate(((F.min_by, 0), (F.max_by, 0), (F.min_by, 1), (F.max_by, 1), (None, 0))):
         current = parts.where(F.col("shared") >= min(turn, 2) + 2).select("part", "doc")
         if links is None:
@@ -200,11 +202,16 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             known_sketches = small(sketches, 500)
             pairs = pairs.join(known_sketches.alias("a"), F.col("x") == F.col("a.doc")).join(known_sketches.alias("b"), F.col("y") == F.col("b.doc"))
         else:
-            split = current.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            rest = materialize(current.join(split.select("part"), "part", "left_semi").join(small(sketches, 500), "doc"), "rest")
-            pairs = rest.alias("a").join(rest.alias("b"), "part").where("a.component < b.component")
+            held = current.groupBy("part", "component").agg(F.count("*").alias("held"))
+            split = held.groupBy("part").agg(F.count("*").alias("groups"), F.max_by("component", F.struct("held", "component")).alias("major")).where("groups > 1")
+            rest = current.join(split.select("part", "major"), "part").withColumn("before", F.collect_list("part").over(before))
+            rest = materialize(rest.join(small(sketches, 500), "doc"), "rest")
+            # One side leaves out the largest group of the part, whose documents need no comparison among themselves.
+            pairs = rest.where("component <> major").alias("a").join(rest.alias("b"), "part")
+            pairs = pairs.where("a.component < b.component or a.component > b.component and b.component = b.major")
             pairs = pairs.withColumns({"x": F.least("a.doc", "b.doc"), "y": F.greatest("a.doc", "b.doc")})
-        pairs = materialize(pairs.where(near("a", "b")).select("x", "y").distinct(), "pairs")
+        close = near("a", "b") if pick else near("a", "b", ~F.arrays_overlap("a.before", "b.before"))
+        pairs = materialize(pairs.where(close).select("x", "y").distinct(), "pairs")
         new = materialize(_linked(pairs, sets, percent), "links")
         links = new if links is None else links.union(new)
     groups = components(links, "x", "y")
