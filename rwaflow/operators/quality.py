@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rwaflow.functions.amounts import DECIMAL_PATTERN, is_missing_token
@@ -21,20 +21,15 @@ PROFILED_AMOUNTS = (
 )
 
 
-def _cells(df: DataFrame, table: str, columns: tuple[str, ...]) -> DataFrame:
-    entries = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("cell")) for c in columns]
-    return df.select(F.inline(F.array(*entries)))
-
-
-def amount_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per raw amount column: rows, NULLs, missing tokens, unparsable, negative and space-padded cells."""
-    cells = reduce(DataFrame.unionByName, [_cells(tables[t], t, cols) for t, cols in PROFILED_AMOUNTS])
-    c = F.col("cell")
+def _amount_counts(table: str, column: str) -> Column:
+    c = F.col(column)
     trimmed = F.trim(c)
     token = is_missing_token(c)
     parsable = c.isNotNull() & ~token & F.coalesce(trimmed.rlike(DECIMAL_PATTERN), F.lit(False))
     number = F.when(parsable, trimmed.try_cast("decimal(38,4)"))
-    return cells.groupBy("table_name", "column_name").agg(
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(c.isNull()).alias("n_null"),
         F.count_if(token).alias("n_token"),
@@ -44,6 +39,15 @@ def amount_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def amount_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per raw amount column: rows, NULLs, missing tokens, unparsable, negative and space-padded cells.
+
+    Columns of an empty table have a row of zeros.
+    """
+    counts = [tables[t].agg(F.array(*(_amount_counts(t, c) for c in columns)).alias("counts")) for t, columns in PROFILED_AMOUNTS]
+    return reduce(DataFrame.unionByName, counts).select(F.inline("counts"))
+
+
 def _missed(rows: DataFrame, key, params: ParameterSet, block: str) -> DataFrame:
     keyed = rows.select(key.alias("key"))
     keys = params.map(block).select(F.col("map_key").alias("key"))

@@ -48,9 +48,8 @@ BLOCKS: tuple[Block, ...] = (
     Block("risk_weights", SHEET_RW, 2, ("a", "b", "c")),
 )
 
-# Blocks read as scalars or band lists; they are a few rows each and become literals in expressions.
+# Blocks read as scalars or band lists, which become literals in expressions.
 SCALAR_BLOCKS = ("ltv_bands", "maturity_bands", "provision_bands", "settings", "retail_limits")
-SCALAR_BLOCK_MAX_ROWS = 10_000
 
 # A lookup map is broadcast when it has at most this many keys; larger maps fall back to a shuffle join.
 BROADCAST_MAX_ROWS = 200_000
@@ -176,11 +175,7 @@ class ParameterSet:
 
     @cached_property
     def rules(self) -> Rules:
-        small = self.blocks.where(F.col("block").isin(*SCALAR_BLOCKS))
-        rows = small.limit(SCALAR_BLOCK_MAX_ROWS + 1).collect()
-        if len(rows) > SCALAR_BLOCK_MAX_ROWS:
-            raise ValueError("band and setting blocks exceed their expected size; check the workbook layout")
-        return Rules.from_rows(rows)
+        return Rules.from_rows(self.blocks.where(F.col("block").isin(*SCALAR_BLOCKS)).collect())
 
     def map(self, block: str) -> DataFrame:
         """The first-wins map of one block: map_key, ordinal, f1, f2, f3."""

@@ -1,80 +1,99 @@
-"""Writing run results: tables keyed by run date, and the current-exposure table kept by merges.
+"""Writing run results: tables kept by run date, and the current-exposure table kept by merges.
 
-Run results are partitioned by run_date and written with dynamic partition overwrite, so repeating a run
-replaces that date only and leaves every other date untouched. Spark stages the new files and moves them
-into place when the job commits, so a run that fails before completion leaves the previous rows of its
-date in place.
+Both are folders of versions. A version is written whole into a new folder and counts only once its marker file
+exists, so a job that fails on the way leaves what readers saw before. Nothing is overwritten or deleted; folders
+that are no longer read can be removed by the retention rules of the store. Read the tables with the functions here,
+as the folder holds replaced versions too.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rwaflow.sources.landing import latest_versions
 
+MARKER = "_published"  # names the versions that its own one replaces, one on each line
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _write_version(df: DataFrame, folder: str, replaces: tuple[str, ...] = ()) -> None:
+    """Write `df` as the newest version in `folder`, and publish it once it is complete."""
+    spark = df.sparkSession
+    path, fs = _file_system(spark, folder)
+    taken = [int(s.getPath().getName().split("-")[0]) for s in fs.listStatus(path)] if fs.exists(path) else []
+    version = f"{folder}/{max(taken, default=0) + 1:09d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
+    marker, fs = _file_system(spark, f"{version}/{MARKER}")
+    out = fs.create(marker, False)
+    out.write(bytearray("\n".join(replaces), "utf-8"))
+    out.close()
+
+
+def _versions(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Published versions in `folder`, oldest first, each with the names of those it replaces."""
+    path, fs = _file_system(spark, folder)
+    found = {}
+    for name in sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []:
+        marker, _ = _file_system(spark, f"{folder}/{name}/{MARKER}")
+        if fs.exists(marker):
+            stream = fs.open(marker)
+            found[name] = bytes(stream.readAllBytes()).decode().split()
+            stream.close()
+    return found
+
+
+def _date_folder(path: str, run_date: dt.date | str) -> str:
+    return f"{path.rstrip('/')}/run_date={run_date}"
+
 
 def write_run_partition(df: DataFrame, path: str, run_date: dt.date | str) -> None:
-    """Write `df` stamped with run_date into the table at `path`, replacing only that date's partition."""
-    stamped = df.withColumn("run_date", F.lit(str(run_date)).cast("date"))
-    (
-        stamped.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(path)
-    )
+    """Make `df` the rows of run_date in the table at `path`; other dates stay. An empty `df` empties the date."""
+    _write_version(df, _date_folder(path, run_date))
 
 
 def read_run_partition(spark: SparkSession, path: str, run_date: dt.date | str) -> DataFrame:
-    """The rows of one run date (partition pruning reads only that folder)."""
-    return spark.read.parquet(path).where(F.col("run_date") == F.lit(str(run_date)).cast("date"))
+    """The rows of one run date, with the column run_date."""
+    folder = _date_folder(path, run_date)
+    versions = _versions(spark, folder)
+    if not versions:
+        raise FileNotFoundError(f"no complete run of {run_date} in {path}")
+    return spark.read.parquet(f"{folder}/{max(versions)}").withColumn("run_date", F.lit(str(run_date)).cast("date"))
 
 
-# Buckets of the current-exposure table; a merge rewrites only the buckets its batch touches.
-UPSERT_BUCKETS = 64
+def merge_latest(spark: SparkSession, target: str, batch: DataFrame) -> None:
+    """Add a batch to the keyed table at `target`, at a cost that depends on the batch alone.
 
+    `read_current` settles which row of a key counts, so batches may come repeated or in any order.
+    """
+    _write_version(batch, target.rstrip("/"))
 
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
+def _current(spark: SparkSession, target: str, key: str, order: str) -> tuple[DataFrame, list[str]]:
+    versions = _versions(spark, target)
+    replaced = {name for names in versions.values() for name in names}
+    live = [name for name in versions if name not in replaced]
+    if not live:
+        raise FileNotFoundError(f"no complete batch in {target}")
+    rows = spark.read.parquet(*(f"{target}/{name}" for name in live))
+    settled = len(live) == 1 and versions[live[0]]
+    return rows if settled else latest_versions(rows, key=key, order=order), live
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
 
+def read_current(spark: SparkSession, target: str, key: str = "exposure_id", order: str = "extracted_at") -> DataFrame:
+    """The merged table: for each key the row with the latest `order`."""
+    return _current(spark, target.rstrip("/"), key, order)[0]
 
-def merge_latest(spark: SparkSession, target: str, batch: DataFrame, key: str = "exposure_id",
-                 order: str = "extracted_at", buckets: int = UPSERT_BUCKETS) -> None:
-    """Merge a batch into the keyed table at `target`: per key the row with the latest `order` wins.
 
-    The merge is commutative and idempotent (a repeated or out-of-order batch changes nothing), so it can
-    replay a micro-batch after a failure. Only the hash buckets present in the batch are read and
-    rewritten; the merged rows are checkpointed first so that the rewrite does not read the files it
-    replaces. The table stays readable between merges.
-    """
-    columns = batch.columns
-    incoming = batch.withColumn("_bucket", _bucket(key, buckets))
-    if table_exists(spark, target):
-        touched = incoming.select("_bucket").distinct()
-        current = spark.read.parquet(target).join(F.broadcast(touched), "_bucket", "left_semi")
-        combined = current.select(*columns, "_bucket").unionByName(incoming.select(*columns, "_bucket"))
-    else:
-        combined = incoming.select(*columns, "_bucket")
-    merged = latest_versions(combined.drop("_bucket"), key=key, order=order).withColumn("_bucket", _bucket(key, buckets))
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition("_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(target)
-    )
-
-
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(target).drop("_bucket")
+def compact(spark: SparkSession, target: str, key: str = "exposure_id", order: str = "extracted_at") -> None:
+    """Settle the batches merged so far into one version, so that reads need not; merges may go on meanwhile."""
+    target = target.rstrip("/")
+    rows, live = _current(spark, target, key, order)
+    _write_version(rows, target, tuple(live))

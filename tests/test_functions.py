@@ -8,6 +8,7 @@ from rwaflow.functions.bands import first_band
 from rwaflow.functions.dates import years_between_or_zero
 from rwaflow.functions.keys import left_trimmed_key, loose_key, strict_key
 from rwaflow.functions.labels import percent_label
+from rwaflow.operators.quality import PROFILED_AMOUNTS, amount_quality_profile
 
 
 def test_missing_tokens(spark):
@@ -77,3 +78,21 @@ def test_paid_covers_due(spark):
 def test_percent_label(spark):
     df = spark.createDataFrame([(0.125,), (1.0,), (None,), (0.00125,)], "x double")
     assert [r[0] for r in df.select(percent_label(F.col("x"))).collect()] == ["12.50%", "100.00%", None, "0.13%"]
+
+
+def test_long_band_table_gives_the_first_band_that_fits(spark):
+    bands = [(None, "none")] + [((i * 7919) % 12_011 + 0.5, f"band {i}" if i % 5 else None) for i in range(12_000)]
+    values = [-1.0, 0.5, 77.25, 6000.0, 12_010.4, 12_010.5, 99_999.0, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for inclusive in (True, False):
+        got = [r[0] for r in df.select(first_band(F.col("x"), bands, "above", inclusive)).collect()]
+        fits = lambda v, u: u is not None and v is not None and (v <= u if inclusive else v < u)
+        assert got == [next((t for u, t in bands if fits(v, u)), "above") for v in values]
+
+
+def test_amount_profile_has_a_row_for_each_column_of_empty_tables(spark):
+    tables = {t: spark.createDataFrame([], ", ".join(f"{c} string" for c in columns)) for t, columns in PROFILED_AMOUNTS}
+    tables["netting"] = spark.createDataFrame([(" -1 ",), ("NA",), (None,), ("x",)], "netting_exposure_value string")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in amount_quality_profile(tables).collect()}
+    assert len(got) == 8 and got.pop(("netting", "netting_exposure_value")) == (4, 1, 1, 1, 1, 1)
+    assert set(got.values()) == {(0,) * 6}

@@ -5,10 +5,11 @@ import io
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rwaflow.sources.sink import merge_latest, read_current, read_run_partition, write_run_partition
+from rwaflow.sources.sink import MARKER, compact, merge_latest, read_current, read_run_partition, write_run_partition
 from rwaflow.sources.workbook import decode_workbook, land_workbooks
 from rwaflow.streaming.exposure_stream import current_exposures, start_exposure_stream
 
@@ -87,6 +88,50 @@ def test_run_partition_replaces_only_its_date(spark, scratch):
     assert read_run_partition(spark, target, "2026-11-30").count() == 2
 
 
+def _failing(df):
+    """The same rows, but for a task that fails once it gets to a row."""
+    return df.withColumn("k", F.when(F.col("k").isNotNull(), F.raise_error(F.lit("lost"))).otherwise(F.col("k")))
+
+
+def test_failed_run_leaves_the_previous_rows(spark, scratch):
+    target = os.path.join(scratch, "results")
+    one = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "k string, v double")
+    write_run_partition(one, target, "2026-12-31")
+    with pytest.raises(Exception, match="lost"):
+        write_run_partition(_failing(one), target, "2026-12-31")
+    assert read_run_partition(spark, target, "2026-12-31").count() == 2
+
+
+def test_empty_run_replaces_its_date_and_stays_readable(spark, scratch):
+    target = os.path.join(scratch, "results")
+    one = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "k string, v double")
+    write_run_partition(one.where("false"), target, "2026-11-30")
+    write_run_partition(one, target, "2026-12-31")
+    write_run_partition(one.where("false"), target, "2026-12-31")
+    for date in ("2026-11-30", "2026-12-31"):
+        got = read_run_partition(spark, target, date)
+        assert got.columns == ["k", "v", "run_date"] and got.count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_run_partition(spark, target, "2026-10-31")
+
+
+def test_merge_stopped_halfway_loses_nothing_and_compaction_keeps_the_rows(spark, scratch):
+    df = _versions(spark)
+    target = os.path.join(scratch, "current")
+    merge_latest(spark, target, df.where("outstanding_amt_lcy in ('150', '7', '5')"))
+    merge_latest(spark, target, df.where("outstanding_amt_lcy in ('6')"))
+    newest = max(os.listdir(target))
+    os.rename(os.path.join(target, newest, MARKER), os.path.join(scratch, "marker"))  # as if stopped before publishing
+    rows = lambda: sorted((r[0], r[2]) for r in read_current(spark, target).collect())
+    assert rows() == [("E1", "150"), ("E2", "7"), ("E3", "5")]
+    merge_latest(spark, target, df.where("outstanding_amt_lcy in ('6')"))
+    assert rows() == [("E1", "150"), ("E2", "7"), ("E3", "6")]
+    compact(spark, target)
+    assert rows() == [("E1", "150"), ("E2", "7"), ("E3", "6")]
+    merge_latest(spark, target, df.where("outstanding_amt_lcy = '100'"))
+    assert rows() == [("E1", "150"), ("E2", "7"), ("E3", "6")]
+
+
 def test_stream_restarts_without_loss_or_double_counting(spark, scratch):
     source, target, progress = (os.path.join(scratch, n) for n in ("in", "current", "progress"))
     full = spark.createDataFrame(
