@@ -67,9 +67,8 @@ SHORT_TERM_MONTHS = 3.0
 FIN_INST = "FIN_INST"
 
 
-def with_basics(exposures: DataFrame, params: ParameterSet) -> DataFrame:
-    """Row-level columns: maturities, gross, retail amount, provision ratio and band."""
-    rules = params.rules
+def with_basics(exposures: DataFrame) -> DataFrame:
+    """Row-level columns that need no parameter: maturities, gross, retail amount, provision ratio."""
     out, interest, fees = F.col("outstanding"), F.col("interest"), F.col("fees")
     applies = F.coalesce(F.col("source_class").isin(*RETAIL_SOURCE_CLASSES), F.lit(False)) & (
         F.col("manual_class").isNull() | ~F.col("manual_class").isin(*REAL_ESTATE_MANUAL_CLASSES)
@@ -91,11 +90,14 @@ def with_basics(exposures: DataFrame, params: ParameterSet) -> DataFrame:
             "retail_amount": retail_amount,
             "provision_ratio": provision_ratio,
         }
-    ).withColumn(
-        "provision_band", first_band(F.col("provision_ratio"), rules.provision_bands, "CHECK", inclusive=False)
     )
 
 
+def with_provision_band(exposures: DataFrame, params: ParameterSet) -> DataFrame:
+    band = first_band(F.col("provision_ratio"), params.rules.provision_bands, "CHECK", inclusive=False)
+    return exposures.withColumn("provision_band", band)
+
+
 def ccf_key() -> Column:
     stc, src, prod = F.col("sub_type_code"), F.col("source_class"), F.col("product_type")
     lc = (stc == "LC") & (prod == "LC") & src.isin(*LC_SOURCE_CLASSES)
@@ -290,9 +292,13 @@ def with_ltv(exposures: DataFrame, params: ParameterSet) -> DataFrame:
         .when(F.col("ltv_status") == "CHECK", F.lit("ERROR IN CONFIG"))
         .otherwise(first_band(F.col("ltv"), params.rules.ltv_bands, "ERROR IN CONFIG"))
     )
+    return df.withColumns({"ltv_band": band, "re_eligible": real_estate_eligibility()})
+
+
+def real_estate_eligibility() -> Column:
+    """Flag from the customer's counts of real-estate collateral (see collateral_customer_sums)."""
     n_re, n_no = F.coalesce(F.col("n_re"), F.lit(0)), F.coalesce(F.col("n_re_not_eligible"), F.lit(0))
-    re_eligible = F.when(n_re == 0, F.lit("N/A")).when(n_no > 0, F.lit("N")).otherwise(F.lit("Y"))
-    return df.withColumns({"ltv_band": band, "re_eligible": re_eligible})
+    return F.when(n_re == 0, F.lit("N/A")).when(n_no > 0, F.lit("N")).otherwise(F.lit("Y"))
 
 
 def risk_weight_key() -> Column:

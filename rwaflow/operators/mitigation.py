@@ -48,70 +48,66 @@ def maturity_factor(residual: Column, least_short: Column) -> Column:
     return F.try_divide(t - MIN_REMAINING_YEARS, horizon - MIN_REMAINING_YEARS)
 
 
-def with_maturity_adjustments(exposures: DataFrame, collateral: DataFrame, guarantees: DataFrame) -> DataFrame:
-    """coll_maturity_adjusted, guar_maturity_adjusted and coll_min_short for each exposure.
-
-    Needs exposure columns customer_id, residual_maturity, rw_cc, exposure_share. Short and matched sums
-    for both kinds of protection come from one running aggregate over remaining maturity per customer; the
-    guarantee factor's least maturity (only guarantors weighted below the exposure) from a second one over
-    the guarantor weight.
-    """
+def _adjusted(share: Column, factor: Column, short: Column, total: Column) -> Column:
+    """share x (factor x short-dated value + the rest of the total); 0 where the sum is unknown."""
     zero = F.lit(0).cast("decimal(22,4)")
-    coll = qualifying_collateral(collateral).select(
-        "customer_id",
-        F.col("remaining_maturity").alias("m"),
-        F.coalesce(F.col("value"), zero).alias("v_coll"),
-        zero.alias("v_guar"),
-        F.col("remaining_maturity").alias("m_coll"),
-    )
-    guar_q = qualifying_guarantees(guarantees)
-    guar = guar_q.select(
-        "customer_id",
-        F.col("remaining_maturity").alias("m"),
-        zero.alias("v_coll"),
-        F.coalesce(F.col("value"), zero).alias("v_guar"),
-        F.lit(None).cast("double").alias("m_coll"),
-    )
-    by_maturity = threshold_totals(
-        exposures,
-        coll.unionByName(guar),
+    short = _d(F.coalesce(short, zero))
+    matched = _d(F.coalesce(total, zero)) - short
+    return F.coalesce(share * (F.when(short == 0, F.lit(0.0)).otherwise(factor * short) + matched), F.lit(0.0))
+
+
+def _values_by_maturity(points: DataFrame, items: DataFrame) -> DataFrame:
+    """Value and least maturity of a customer's items that end before each residual maturity, and of all items."""
+    value = F.coalesce(F.col("value"), F.lit(0).cast("decimal(22,4)"))
+    return threshold_totals(
+        points,
+        items,
         by=["customer_id"],
         query_key="residual_maturity",
-        item_key="m",
-        aggregates={"coll_short": ("sum", F.col("v_coll")), "guar_short": ("sum", F.col("v_guar")), "coll_min": ("min", F.col("m_coll"))},
+        item_key="remaining_maturity",
+        aggregates={"short": ("sum", value), "least": ("min", F.col("remaining_maturity"))},
         side="below",
         with_group_totals=True,
-    ).drop("coll_min")
+    )
+
+
+def with_collateral_adjustment(exposures: DataFrame, collateral: DataFrame, points: DataFrame | None = None) -> DataFrame:
+    """coll_maturity_adjusted and coll_min_short for each exposure.
+
+    Needs exposure columns customer_id, residual_maturity, exposure_share. `points` may give a cheaper table with the
+    customer_id and residual_maturity of the same exposures.
+    """
+    totals = _values_by_maturity(exposures if points is None else points, qualifying_collateral(collateral))
+    df = exposures.join(totals, ["customer_id", "residual_maturity"], "left")
+    r = F.col("residual_maturity")
+    min_short = F.when(F.col("least_all") < r, F.col("least_all"))
+    adjusted = _adjusted(F.col("exposure_share"), maturity_factor(r, min_short), F.col("short"), F.col("short_all"))
+    return df.withColumns({"coll_min_short": min_short, "coll_maturity_adjusted": adjusted}).drop(*totals.columns[2:])
+
+
+def with_guarantee_adjustment(exposures: DataFrame, guarantees: DataFrame) -> DataFrame:
+    """guar_maturity_adjusted for each exposure.
+
+    Needs exposure columns customer_id, residual_maturity, rw_cc, exposure_share. The factor takes the least maturity
+    among guarantors weighted below the exposure.
+    """
+    items = qualifying_guarantees(guarantees)
+    totals = _values_by_maturity(exposures, items)
     by_weight = threshold_totals(
         exposures,
-        guar_q.select("customer_id", "guarantor_rw", F.col("remaining_maturity").alias("m")),
+        items,
         by=["customer_id"],
         query_key="rw_cc",
         item_key="guarantor_rw",
-        aggregates={"guar_min_below_rw": ("min", F.col("m"))},
+        aggregates={"least_below_rw": ("min", F.col("remaining_maturity"))},
         side="below",
     )
-    df = exposures.join(by_maturity, ["customer_id", "residual_maturity"], "left").join(
-        by_weight, ["customer_id", "rw_cc"], "left"
-    )
-    r, s = F.col("residual_maturity"), F.col("exposure_share")
-    coll_short = _d(F.coalesce(F.col("coll_short"), zero))
-    coll_matched = _d(F.coalesce(F.col("coll_short_all"), zero)) - coll_short
-    guar_short = _d(F.coalesce(F.col("guar_short"), zero))
-    guar_matched = _d(F.coalesce(F.col("guar_short_all"), zero)) - guar_short
-    coll_min_short = F.when(F.col("coll_min_all") < r, F.col("coll_min_all"))
-    guar_min_short = F.when(F.col("guar_min_below_rw") < r, F.col("guar_min_below_rw"))
-    coll_f = maturity_factor(r, coll_min_short)
-    guar_f = F.when(guar_min_short.isNull(), F.lit(0.0)).otherwise(maturity_factor(r, guar_min_short))
-    coll_adj = s * (F.when(coll_short == 0, F.lit(0.0)).otherwise(coll_f * coll_short) + coll_matched)
-    guar_adj = s * (F.when(guar_short == 0, F.lit(0.0)).otherwise(guar_f * guar_short) + guar_matched)
-    return df.withColumns(
-        {
-            "coll_min_short": coll_min_short,
-            "coll_maturity_adjusted": F.coalesce(coll_adj, F.lit(0.0)),
-            "guar_maturity_adjusted": F.coalesce(guar_adj, F.lit(0.0)),
-        }
-    ).drop("coll_short", "coll_short_all", "guar_short", "guar_short_all", "coll_min_all", "guar_min_below_rw")
+    df = exposures.join(totals, ["customer_id", "residual_maturity"], "left").join(by_weight, ["customer_id", "rw_cc"], "left")
+    r = F.col("residual_maturity")
+    min_short = F.when(F.col("least_below_rw") < r, F.col("least_below_rw"))
+    factor = F.when(min_short.isNull(), F.lit(0.0)).otherwise(maturity_factor(r, min_short))
+    adjusted = _adjusted(F.col("exposure_share"), factor, F.col("short"), F.col("short_all"))
+    return df.withColumn("guar_maturity_adjusted", adjusted).drop(*totals.columns[2:], "least_below_rw")
 
 
 def allocate_collateral(collateral: DataFrame, adjusted_exposures: DataFrame) -> DataFrame:

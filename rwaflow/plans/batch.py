@@ -34,6 +34,8 @@ MITIGATION_COLUMNS = [
     "residual_maturity",
     "rw_cc",
     "exposure_share",
+    "coll_maturity_adjusted",
+    "coll_min_short",
     "ccf_code",
     "ead_before_on",
     "ead_before_off",
@@ -87,9 +89,13 @@ class CapitalRun:
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", materialize_stages: bool = False):
         self.spark = spark
         self.raw = RawTables(spark, data_dir, fmt)
-        self.params = parameters_for(spark, data_dir, self.raw["param_sheet"])
+        self.data_dir = data_dir
         self.materialize_stages = materialize_stages
 
+    @cached_property
+    def params(self) -> ParameterSet:
+        return parameters_for(self.spark, self.data_dir, self.raw["param_sheet"])
+
     # ---- landing -------------------------------------------------------------------------------------
     @cached_property
     def exposure_landing(self) -> landing.Landed:
@@ -148,10 +154,17 @@ class CapitalRun:
         return self._stage(protection.classify_guarantees(self.guarantee_landing.settled), "guarantees")
 
     # ---- exposure classification ---------------------------------------------------------------------
+    @cached_property
+    def exposures_shared(self) -> DataFrame:
+        """Landed exposures with their customer's gross total and their share of it, from the exposures alone."""
+        rows = classify.with_basics(self.exposure_landing.settled)
+        totals = classify.exposure_customer_sums(rows).select("customer_id", "customer_gross")
+        return classify.with_exposure_share(rows.join(totals, "customer_id", "left"))
+
     @cached_property
     def exposures_basic(self) -> DataFrame:
         """Row-level exposure columns: maturities, gross, retail amount, provision, CCF, EAD before CRM."""
-        df = classify.with_basics(self.exposure_landing.settled, self.params)
+        df = classify.with_provision_band(classify.with_basics(self.exposure_landing.settled), self.params)
         return self._stage(classify.with_ead_before_crm(classify.with_ccf(df, self.params)), "exposures")
 
     @cached_property
@@ -191,8 +204,9 @@ class CapitalRun:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Classified exposures, with the maturity adjustments; materialised once when the run asks."""
-        return self._stage(self.classified_unadjusted, "classified")
+        """Classified exposures, with the maturity adjustment of collateral; materialised once when the run asks."""
+        df = mitigation.with_collateral_adjustment(self.classified_unadjusted, self.collateral, self.exposures_basic)
+        return self._stage(df, "classified")
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise a stage read by several later steps (see session.materialize), when the run asks."""
@@ -203,7 +217,7 @@ class CapitalRun:
     def adjusted(self) -> DataFrame:
         """Narrow exposure frame with both maturity adjustments (collateral and guarantees)."""
         narrow = self.classified.select(*MITIGATION_COLUMNS)
-        return self._stage(mitigation.with_maturity_adjustments(narrow, self.collateral, self.guarantees), "adjusted")
+        return self._stage(mitigation.with_guarantee_adjustment(narrow, self.guarantees), "adjusted")
 
     @cached_property
     def allocated_collateral(self) -> DataFrame:
@@ -252,7 +266,7 @@ class CapitalRun:
     def exposure_results(self) -> DataFrame:
         """The 57-column exposure results (classification, mitigation, EAD and RWA)."""
         derived = self.capital.select(
-            "exposure_id", "coll_maturity_adjusted", "coll_amt", F.col("netting_amt").cast("double").alias("netting_amt"),
+            "exposure_id", "coll_amt", F.col("netting_amt").cast("double").alias("netting_amt"),
             "guar_maturity_adjusted", "guarantee_amt", "ead_after_on", "ead_after_off", "rwa_on", "rwa_off", "rwa_total",
             "rwa_on_without_crm", "rwa_off_without_crm", "rwa_total_without_crm",
         )

@@ -14,7 +14,7 @@ from rwaflow.functions.amounts import is_missing_token
 from rwaflow.functions.bands import first_band
 from rwaflow.functions.keys import strict_key
 from rwaflow.functions.labels import percent_label
-from rwaflow.operators import accounts, counterparty, quality, report
+from rwaflow.operators import accounts, classify, counterparty, mitigation, quality, report
 from rwaflow.plans import run as run_plan
 from rwaflow.plans.batch import CapitalRun, forget_parameters
 from rwaflow.session import output_root
@@ -223,7 +223,7 @@ def code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_total(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    return run.exposures_with_customer.select(
+    return run.exposures_shared.select(
         "exposure_id", "customer_id", F.col("customer_gross").cast("decimal(28,4)").alias("customer_gross")
     )
 
@@ -263,7 +263,7 @@ def retail_granularity_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposure_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).exposures_retail.select("exposure_id", "customer_id", F.col("exposure_share").alias("share"))
+    return _run(spark, data_dir).exposures_shared.select("exposure_id", "customer_id", F.col("exposure_share").alias("share"))
 
 
 def product_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +287,10 @@ def ltv_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def real_estate_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).classified_unadjusted.select("exposure_id", F.col("re_eligible").alias("flag"))
+    run = _run(spark, data_dir)
+    counts = classify.collateral_customer_sums(run.collateral_landing.settled)
+    rows = run.exposure_landing.settled.join(counts, "customer_id", "left")
+    return rows.select("exposure_id", classify.real_estate_eligibility().alias("flag"))
 
 
 def risk_weight_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,12 +373,17 @@ def band_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- mitigation ---------------------------------------------------------------------------------------
 
+def _collateral_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return mitigation.with_collateral_adjustment(run.exposures_shared, run.collateral, classify.with_basics(run.exposure_landing.settled))
+
+
 def collateral_maturity_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, staged=True).adjusted.select("exposure_id", F.col("coll_maturity_adjusted").alias("adjusted"))
+    return _collateral_adjusted(spark, data_dir).select("exposure_id", F.col("coll_maturity_adjusted").alias("adjusted"))
 
 
 def conditional_group_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, staged=True).adjusted.select("exposure_id", F.col("coll_min_short").alias("min_short"))
+    return _collateral_adjusted(spark, data_dir).select("exposure_id", F.col("coll_min_short").alias("min_short"))
 
 
 def guarantee_maturity_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,7 +407,8 @@ def exposure_collateral(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposure_netting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, staged=True).credited.select("exposure_id", F.col("netting_amt").alias("amount"))
+    run = _run(spark, data_dir)
+    return mitigation.with_exposure_netting(run.exposure_landing.settled, run.netting).select("exposure_id", F.col("netting_amt").alias("amount"))
 
 
 def exposure_guarantee(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,9 +454,7 @@ CLASSIFY_PORTFOLIO_COLUMNS = [
 
 def classify_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """First stage: every classification column and the collateral maturity adjustment."""
-    run = _run(spark, data_dir, staged=True)
-    adjusted = run.adjusted.select("exposure_id", "coll_maturity_adjusted")
-    return run.classified.join(adjusted, "exposure_id").select(*CLASSIFY_PORTFOLIO_COLUMNS)
+    return _run(spark, data_dir, staged=True).classified.select(*CLASSIFY_PORTFOLIO_COLUMNS)
 
 
 def mitigate_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,8 +533,8 @@ def customer_protection_coverage(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def unmapped_keys_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
-    return quality.unmapped_keys(run.counterparty_landing.settled, run.classified_unadjusted, run.collateral, run.params)
+    run = _run(spark, data_dir, staged=True)
+    return quality.unmapped_keys(run.counterparty_landing.settled, run.classified, run.collateral, run.params)
 
 
 def output_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def worked(spark):
 
 def test_worked_example(worked):
     exposures, collateral, guarantees, netting = worked
-    adjusted = mitigation.with_maturity_adjustments(exposures, collateral, guarantees)
+    adjusted = mitigation.with_guarantee_adjustment(mitigation.with_collateral_adjustment(exposures, collateral), guarantees)
     got = {r["exposure_id"]: r for r in adjusted.collect()}
     assert got["E1"]["coll_maturity_adjusted"] == pytest.approx(84.0)
     assert got["E2"]["coll_maturity_adjusted"] == pytest.approx(120.0)
@@ -79,7 +79,7 @@ def test_mitigation_above_ead_floors_at_zero(worked, spark):
     big_netting = spark.createDataFrame([("E1", 10_000.0)], "exposure_id string, value double").withColumn(
         "value", F.col("value").cast("decimal(22,4)")
     )
-    adjusted = mitigation.with_maturity_adjustments(exposures, collateral, guarantees)
+    adjusted = mitigation.with_guarantee_adjustment(mitigation.with_collateral_adjustment(exposures, collateral), guarantees)
     credited = mitigation.with_exposure_netting(adjusted.withColumns({"coll_amt": F.lit(0.0), "guarantee_amt": F.lit(0.0)}), big_netting)
     out = {r["exposure_id"]: r["ead_after_on"] for r in capital.with_ead_after_crm(credited).collect()}
     assert out["E1"] == 0.0
@@ -101,7 +101,7 @@ def test_short_protection_that_does_not_qualify(spark):
         [], "guarantee_id string, customer_id string, currency string, value decimal(22,4), eligible_flag string, "
         "original_maturity double, remaining_maturity double, guarantor_rw double",
     )
-    out = mitigation.with_maturity_adjustments(exposures, collateral, guarantees).collect()[0]
+    out = mitigation.with_guarantee_adjustment(mitigation.with_collateral_adjustment(exposures, collateral), guarantees).collect()[0]
     assert out["coll_maturity_adjusted"] == 0.0
 
 

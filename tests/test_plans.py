@@ -1,5 +1,8 @@
 """Plan shape and laws of the results on the smallest tables."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from rwaflow.plans import jobs
@@ -63,3 +66,21 @@ def test_rescore_matches_the_batch_on_shared_exposures(spark, small_dir):
     rescored = {r["exposure_id"]: tuple(r) for r in jobs.rescore_exposures(spark, small_dir).collect()}
     assert set(batch) <= set(rescored)
     assert not compare_rows([rescored[k] for k in batch], list(batch.values()))
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("group_total", "exposure"),
+        ("exposure_share", "exposure"),
+        ("exposure_netting", "exposure netting"),
+        ("real_estate_eligibility", "exposure collateral"),
+        ("collateral_maturity_adjustment", "exposure collateral param_sheet"),
+        ("conditional_group_min", "exposure collateral param_sheet"),
+        ("classify_portfolio", "counterparty scra exposure collateral overdraft card_account param_sheet"),
+    ],
+)
+def test_queries_need_only_their_own_tables(spark, small_dir, scratch, name, tables):
+    for table in tables.split():
+        os.symlink(f"{small_dir}/{table}.parquet", f"{scratch}/{table}.parquet")
+    assert getattr(jobs, name)(spark, scratch).count() == jobs.exposure_landing(spark, scratch).count()
