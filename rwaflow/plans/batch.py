@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rwaflow.operators import accounts, capital, classify, counterparty, mitigation, protection, report
-from rwaflow.session import materialize
+from rwaflow.session import materialize, output_root
 from rwaflow.sources import landing
 from rwaflow.sources.params import ParameterSet
 from rwaflow.sources.raw import RawTables
@@ -92,6 +92,11 @@ class CapitalRun:
         self.data_dir = data_dir
         self.materialize_stages = materialize_stages
 
+    @cached_property
+    def output_dir(self) -> str:
+        """Folder of the tables that jobs over this run write."""
+        return output_root(self.spark)
+
     @cached_property
     def params(self) -> ParameterSet:
         return parameters_for(self.spark, self.data_dir, self.raw["param_sheet"])

@@ -17,7 +17,9 @@ from rwaflow.functions.labels import percent_label
 from rwaflow.operators import accounts, classify, counterparty, mitigation, quality, report
 from rwaflow.plans import run as run_plan
 from rwaflow.plans.batch import CapitalRun, forget_parameters
-from rwaflow.session import output_root
+from rwaflow.session import scratch_folder
+from rwaflow.sources.landing import Landed
+from rwaflow.sources.sink import read_run_partition
 
 
 _RUNS: dict[tuple[str, str, bool], CapitalRun] = {}
@@ -38,6 +40,17 @@ def forget_runs() -> None:
     forget_parameters()
 
 
+def _written(run: CapitalRun, name: str, df: DataFrame, **beside: DataFrame) -> DataFrame:
+    """Write `df` as table `name`, and the tables that go with it, to the run's output folder; `df` as stored."""
+    run_plan.write_tables({name: df, **beside}, run.output_dir)
+    return read_run_partition(run.spark, f"{run.output_dir}/{name}", run_plan.DEFAULT_RUN_DATE).drop("run_date")
+
+
+def _landed(run: CapitalRun, table: str, landed: Landed) -> DataFrame:
+    """The settled rows of a landing, stored beside the quarantined ones."""
+    return _written(run, f"landed_{table}", landed.settled, **{f"quarantine_{table}": landed.quarantine})
+
+
 def _exposures(spark, data_dir) -> DataFrame:
     return _run(spark, data_dir).exposures_basic
 
@@ -56,24 +69,29 @@ def unique_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per facility, latest extract wins; keyless facilities are quarantined."""
-    return _run(spark, data_dir).exposure_landing.settled
+    run = _run(spark, data_dir)
+    return _landed(run, "exposure", run.exposure_landing)
 
 
 def counterparty_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer; keyless rows and customers whose rows disagree are quarantined."""
-    return _run(spark, data_dir).counterparty_landing.settled
+    run = _run(spark, data_dir)
+    return _landed(run, "counterparty", run.counterparty_landing)
 
 
 def collateral_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).collateral_landing.settled
+    run = _run(spark, data_dir)
+    return _landed(run, "collateral", run.collateral_landing)
 
 
 def guarantee_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).guarantee_landing.settled
+    run = _run(spark, data_dir)
+    return _landed(run, "guarantee", run.guarantee_landing)
 
 
 def questionnaire_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).questionnaire_landing.settled
+    run = _run(spark, data_dir)
+    return _landed(run, "scra", run.questionnaire_landing)
 
 
 def drop_keyless_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,19 +477,18 @@ def classify_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mitigate_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second stage: protection credited to each exposure and EAD before and after mitigation."""
-    return _run(spark, data_dir, staged=True).mitigated_columns()
+    run = _run(spark, data_dir, staged=True)
+    return _written(run, "mitigation", run.mitigated_columns(), collateral=run.allocated_collateral, guarantee=run.guarantee_rwas)
 
 
 def capital_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-end run: exposure-level EAD and RWA.
 
-    With `rwaflow.output.dir` set, the run also writes its quarantine, enriched side tables, exposure
-    results and reports there (see plans.run).
+    It also writes its quarantine, enriched side tables, exposure results and reports to the output folder (see
+    plans.run and session.output_root).
     """
-    root = output_root(spark)
-    if root:
-        return run_plan.run_capital_batch(spark, data_dir, root, run=_run(spark, data_dir, staged=True)).capital_batch
-    return _run(spark, data_dir, staged=True).capital_batch
+    run = _run(spark, data_dir, staged=True)
+    return run_plan.run_capital_batch(spark, data_dir, run.output_dir, run=run).capital_batch
 
 
 def _report_lines(spark, data_dir) -> DataFrame:
@@ -490,16 +507,22 @@ def mitigation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.mitigation_split(_report_lines(spark, data_dir))
 
 
+def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the reports by its name, stored in line order."""
+    run = _run(spark, data_dir, staged=True)
+    return _written(run, name, run_plan.in_line_order(getattr(report, name)(run.report_lines)))
+
+
 def report_on_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.report_on_balance(_report_lines(spark, data_dir))
+    return _report(spark, data_dir, "report_on_balance")
 
 
 def report_off_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.report_off_balance(_report_lines(spark, data_dir))
+    return _report(spark, data_dir, "report_off_balance")
 
 
 def report_combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.report_combined(_report_lines(spark, data_dir))
+    return _report(spark, data_dir, "report_combined")
 
 
 def report_rwa_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -544,7 +567,7 @@ def output_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch, keep its side tables, then recompute the exposures against the stored tables only."""
-    folder = run_plan.scratch_folder(spark, "rescore")
+    folder = scratch_folder(spark, "rescore")
     run_plan.run_capital_batch(spark, data_dir, folder, run=_run(spark, data_dir, staged=True))
     return run_plan.RescoreRun(spark, data_dir, folder).capital_batch
 

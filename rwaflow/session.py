@@ -75,7 +75,11 @@ def staged_count(spark: SparkSession) -> int:
     return len(_staged.get(spark.sparkContext.applicationId, []))
 
 
-def output_root(spark: SparkSession) -> str | None:
-    """Folder for the batch's written tables: `rwaflow.output.dir` if set, else None (nothing is written)."""
-    value = spark.conf.get("rwaflow.output.dir", None)
-    return value or None
+def output_root(spark: SparkSession) -> str:
+    """Folder for written tables: `rwaflow.output.dir` if set, else a new one below `staging_root`."""
+    return (spark.conf.get("rwaflow.output.dir", None) or scratch_folder(spark, "results")).rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder for a job's own tables, below `staging_root`."""
+    return f"{staging_root(spark)}/rwaflow-{name}-{uuid.uuid4().hex}"

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rwaflow.plans import jobs
+from rwaflow.plans.run import DEFAULT_RUN_DATE
 from rwaflow.sources.sink import MARKER, compact, merge_latest, read_current, read_run_partition, write_run_partition
 from rwaflow.sources.workbook import decode_workbook, land_workbooks
 from rwaflow.streaming.exposure_stream import current_exposures, start_exposure_stream
@@ -150,3 +152,32 @@ def test_stream_restarts_without_loss_or_double_counting(spark, scratch):
     start_exposure_stream(spark, source, target, progress).awaitTermination()
     got = sorted((r["exposure_id"], r["outstanding_amt_lcy"]) for r in current_exposures(spark, target).collect())
     assert got == [("E1", "150"), ("E2", "7"), ("E3", "6")]
+
+
+def test_jobs_store_the_tables_that_go_with_their_result(spark, small_dir, scratch):
+    jobs.forget_runs()
+    spark.conf.set("rwaflow.output.dir", scratch)
+    try:
+        landed = jobs.exposure_landing(spark, small_dir).count()
+        jobs.mitigate_portfolio(spark, small_dir)
+        stored = lambda name: read_run_partition(spark, f"{scratch}/{name}", DEFAULT_RUN_DATE)
+        assert stored("landed_exposure").count() == landed
+        assert "reason" in stored("quarantine_exposure").columns
+        assert "allocated" in stored("collateral").columns and "rwa" in stored("guarantee").columns
+        jobs.capital_batch(spark, small_dir)
+        assert stored("exposure").count() == landed
+        for name in ("report_on_balance", "report_off_balance", "report_combined"):
+            assert [r["line_no"] for r in stored(name).collect()] == list(range(1, 27))
+    finally:
+        spark.conf.unset("rwaflow.output.dir")
+        jobs.forget_runs()
+
+
+def test_a_replaced_workbook_counts_after_forget_runs(spark, small_dir, scratch):
+    grid = spark.read.parquet(f"{small_dir}/param_sheet.parquet")
+    os.symlink(f"{small_dir}/exposure.parquet", f"{scratch}/exposure.parquet")
+    grid.write.parquet(f"{scratch}/param_sheet.parquet")
+    before = jobs.parameter_load(spark, scratch).count()
+    grid.where("false").write.mode("overwrite").parquet(f"{scratch}/param_sheet.parquet")
+    jobs.forget_runs()
+    assert before > 0 and jobs.parameter_load(spark, scratch).count() == 0
