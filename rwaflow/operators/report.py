@@ -7,7 +7,7 @@ bridge join rather than ROLLUP.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,3 +207,22 @@ REPORT_SCHEMA = T.StructType(
     [T.StructField("line_no", T.IntegerType()), T.StructField("line", T.StringType())]
     + [T.StructField(c, T.DoubleType()) for c in REPORT_COLUMNS[2:]]
 )
+
+
+def top_customers(batch: DataFrame, names: DataFrame, n: int = 20) -> DataFrame:
+    """The n customers with the largest RWA after mitigation, with their share of the portfolio's total.
+
+    `batch` has customer_id, rwa_total and rw_status per exposure; `names` has customer_id and customer_name. Exposures
+    without a mapped weight have no RWA and are counted in `unmapped`; customers with no RWA at all are not ranked.
+    """
+    sums = batch.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_exposures"), F.count_if(F.col("rw_status") == "UNMAPPED").alias("unmapped"), F.sum("rwa_total").alias("rwa")
+    )
+    order = [F.col("rwa").desc(), F.col("customer_id")]
+    top = sums.where("customer_id is not null and rwa is not null").orderBy(*order).limit(n)
+    total = batch.agg(F.sum("rwa_total")).scalar()
+    top = top.withColumn("share", F.coalesce(F.try_divide("rwa", total), F.lit(0.0)))
+    ranks = Window.orderBy(*order)  # over the n rows of the report only
+    top = top.withColumns({"rank": F.row_number().over(ranks), "cumulative_share": F.sum("share").over(ranks.rowsBetween(Window.unboundedPreceding, 0))})
+    named = top.join(names.select("customer_id", "customer_name"), "customer_id", "left")
+    return named.select("rank", "customer_id", "customer_name", "n_exposures", "unmapped", "rwa", "share", "cumulative_share")

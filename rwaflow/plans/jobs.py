@@ -529,6 +529,12 @@ def report_rwa_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.rwa_share(_report_lines(spark, data_dir))
 
 
+def top_customers_by_rwa(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Concentration report: the n customers with the largest RWA after mitigation."""
+    run = _run(spark, data_dir, staged=True)
+    return report.top_customers(run.capital_batch, run.counterparty_landing.settled, n)
+
+
 def ead_rwa_by_sub_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """EAD and unmitigated RWA by asset class and sub-class."""
     batch = _run(spark, data_dir, staged=True).capital_batch
