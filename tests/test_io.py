@@ -53,6 +53,14 @@ def test_land_workbooks_types_rows_and_reports_bad_files(spark, scratch):
     assert len(bad) == 1 and bad[0]["path"].endswith("broken.xlsx")
 
 
+def test_a_bad_date_is_reported_and_its_row_stays(spark, scratch):
+    with open(os.path.join(scratch, "one.xlsx"), "wb") as fh:
+        fh.write(_xlsx(SHEET.replace("2027-01-05", "5 Jan"), ["id", "amount", "X1"]))  # made up for the test: a mistyped date
+    rows, errors = land_workbooks(spark, scratch, T.StructType([T.StructField("d", T.DateType()), T.StructField("id", T.StringType())]))
+    assert sorted(map(tuple, rows.collect()), key=str) == [(None, None), (dt.date(2026, 12, 31), "X1")]
+    assert [(r["row_no"], r["error"]) for r in errors.collect()] == [(3, "d: not a date")]
+
+
 def _versions(spark):
     rows = [
         ("E1", "C1", "100", dt.datetime(2027, 1, 1, 1)),
