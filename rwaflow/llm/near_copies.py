@@ -3,7 +3,9 @@
 Each document's set of distinct word shingles is cut by hash into parts, and the shingles of a part are XORed into
 one 64-bit sketch. One differing shingle changes one part, so two sets that differ in at most d shingles agree in at
 least one of d + 1 parts: joining on equal parts finds every pair that can reach the similarity. The number of parts
-follows from the sizes, so it is set for bands of sizes. A second sketch, one bit for each shingle, has a Hamming
+follows from the sizes, so it is set for bands of sizes. There are a few parts more than that, so each set may leave out
+as many: it leaves out those that most sets share, which keeps a passage found everywhere from bringing together sets
+that have little else in common. A second sketch, one bit for each shingle, has a Hamming
 distance that never exceeds the number of differing shingles; pairs beyond the allowed number are dropped by it, and
 the rest are decided on the shingles themselves.
 
@@ -26,6 +28,7 @@ from rwaflow.session import materialize, release_staged, staged_count
 
 FOLDED = 4  # 64-bit words of the folded sketch that is compared first
 PARITY_WORDS = 8  # 64-bit words of the smallest parity sketch; larger sets have two bits for each shingle
+SPARE = 8  # one part more for so many that may differ
 BEFORE = 8  # parts just before a part, by which a pair that has met in one of them is left out
 
 
@@ -38,12 +41,14 @@ def size_bands(percent: int, most: int = 1 << 40) -> np.ndarray:
 
 
 def part_counts(edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Number of parts for each band of sizes, and how many of them may be left out of the join when empty.
+    """Number of parts for each band of sizes, and how many of them each set may leave out of the join.
 
-    Sets of the band that reach the similarity s differ in at most (1 - s) / (1 + s) of their joint size.
+    Sets of the band that reach the similarity s differ in at most (1 - s) / (1 + s) of their joint size, so they agree
+    in more parts than may be left out. If all sets leave out the first parts in one common order, the last part in which
+    two sets agree stays in both.
     """
     differ = ((100 - percent) * 2 * (edges[1:] - 1)) // (100 + percent)
-    spare = np.where(differ > 0, 1 + differ // 16, 0)
+    spare = np.where(differ > 0, 1 + differ // SPARE, 0)
     return differ + 1 + spare, spare
 
 
@@ -90,6 +95,7 @@ def _sketch(words: int, percent: int):
             identity = np.zeros((2, len(size)), np.uint64)
             length, bits = parity_bits(spread, size)
             keys, owners = [], []
+            left = np.zeros((len(size), 2), np.int32)
             if len(full):
                 identity[0, full] = np.bitwise_xor.reduceat(spread, begin)
                 identity[1, full] = np.add.reduceat(spread * spread, begin)
@@ -101,14 +107,16 @@ def _sketch(words: int, percent: int):
                     starts, owner = _segments(sets, bounds, part)
                     value = np.bitwise_xor.reduceat(spread, starts)
                     index = part[starts]
-                    # Equal empty parts say little, so they are joined only where too few others could be equal.
+                    # Equal empty parts say least, so they are the first to be left out; more of them are joined as others are.
                     empty = parts[band] - np.bincount(owner, minlength=len(size))
+                    left[np.arange(len(size)), band & 1] = np.maximum(spare[band] - empty, 0)
                     for row in np.flatnonzero((empty > spare[band]) & (size > 0)):
-                        gone = np.setdiff1d(np.arange(parts[band[row]], dtype=np.uint64), index[owner == row])
+                        gone = np.setdiff1d(np.arange(parts[band[row]], dtype=np.uint64), index[owner == row])[spare[band[row]] :]
                         index, value = np.append(index, gone), np.append(value, np.zeros(len(gone), np.uint64))
                         owner = np.append(owner, np.full(len(gone), row))
                     salt = band[owner].astype(np.uint64) << np.uint64(40) | index
-                    keys.append(mix(value ^ mix(salt)))
+                    # The last bit tells a set's two bands apart.
+                    keys.append(mix(value ^ mix(salt)) & ~np.uint64(1) | (band[owner] & 1).astype(np.uint64))
                     owners.append(owner)
             key, owner = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (keys, owners))
             order = np.argsort(owner, kind="stable")
@@ -119,6 +127,7 @@ def _sketch(words: int, percent: int):
                 "a": pa.array(identity[0].view(np.int64)),
                 "b": pa.array(identity[1].view(np.int64)),
                 "parity": pa.ListArray.from_arrays(pa.array(length.astype(np.int32)), pa.array(bits)),
+                "left": pa.FixedSizeListArray.from_arrays(pa.array(left.ravel()), 2).cast(pa.list_(pa.int32())),
                 "parts": pa.ListArray.from_arrays(pa.array(ends), pa.array(key[order].astype(np.uint64).view(np.int64))),
             }
 
@@ -154,15 +163,18 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     spark = docs.sparkSession
     mark = staged_count(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    fields = "doc_id long, n long, a long, b long, parity array<long>, parts array<long>"
+    fields = "doc_id long, n long, a long, b long, parity array<long>, left array<int>, parts array<long>"
     rows = materialize(arrow(docs, _sketch(words, percent), fields), "sketches")
     known = rows.where("doc_id is not null and n > 0")
     classes = materialize(known.groupBy("n", "a", "b").agg(F.min("doc_id").alias("doc")), "classes")
     single = known.join(small(classes.select(F.col("doc").alias("doc_id")), 16), "doc_id", "left_semi")
 
     same = F.count("*").over(Window.partitionBy("part"))
-    parts = single.select(F.explode("parts").alias("part"), F.col("doc_id").alias("doc")).withColumn("shared", same)
-    parts = materialize(parts.where("shared > 1"), "parts")
+    parts = single.select(F.explode("parts").alias("part"), F.col("doc_id").alias("doc"), "left").withColumn("shared", same).where("shared > 1")
+    band = F.col("part").bitwiseAND(1)
+    frequent = F.row_number().over(Window.partitionBy("doc", band).orderBy(F.desc("shared"), "part"))
+    parts = parts.withColumn("rank", frequent).where(F.col("rank") > F.get("left", band.cast("int")))
+    parts = materialize(parts.select("part", "doc", "shared"), "parts")
     met = materialize(parts.select("doc").distinct(), "met")
     identities = materialize(rows.select("doc_id", "n", "a", "b"), "identities")
     sketches = single.select(F.col("doc_id").alias("doc"), "n", "parity").join(small(met, 16), "doc", "left_semi")
