@@ -14,10 +14,10 @@ from rwaflow.functions.amounts import is_missing_token
 from rwaflow.functions.bands import first_band
 from rwaflow.functions.keys import strict_key
 from rwaflow.functions.labels import percent_label
-from rwaflow.operators import accounts, classify, counterparty, mitigation, quality, report
+from rwaflow.operators import accounts, audit, classify, counterparty, mitigation, movement, quality, report
 from rwaflow.plans import run as run_plan
 from rwaflow.plans.batch import CapitalRun, forget_parameters
-from rwaflow.session import scratch_folder
+from rwaflow.session import materialize, scratch_folder
 from rwaflow.sources.landing import Landed
 from rwaflow.sources.sink import read_run_partition
 
@@ -535,6 +535,34 @@ def top_customers_by_rwa(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
     return report.top_customers(run.capital_batch, run.counterparty_landing.settled, n)
 
 
+def exposure_movement(spark: SparkSession, data_dir: str, from_date: str = "2026-10-31", to_date: str = "2026-11-30") -> DataFrame:
+    """Change in EAD and RWA of each exposure between two run dates of the written results."""
+    return movement.exposure_movement(_run(spark, data_dir).raw["run_result"], from_date, to_date)
+
+
+def rwa_flow_statement(spark: SparkSession, data_dir: str, from_date: str = "2026-10-31", to_date: str = "2026-11-30") -> DataFrame:
+    """Why the RWA of each asset class moved between two run dates of the written results."""
+    return movement.rwa_flow_statement(_run(spark, data_dir).raw["run_result"], from_date, to_date)
+
+
+def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and amounts of the exposure extract by where they end, checked against the combined report."""
+    run = _run(spark, data_dir, staged=True)
+    totals = audit.report_control_totals(run.raw["exposure"], run.exposure_landing.quarantine, run.capital)
+    totals = materialize(totals, "control-totals")
+    audit.check_against_report(totals, report.report_combined(run.report_lines))
+    return totals
+
+
+def unmatched_ids_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that point at nothing in the table they refer to, with the amounts the run ignores for it."""
+    run = _run(spark, data_dir)
+    exposures = materialize(run.exposure_landing.settled.select("exposure_id", "customer_id", "outstanding"), "ids")
+    return audit.unmatched_ids(
+        exposures, run.counterparty_landing.settled, run.collateral_landing.settled, run.guarantee_landing.settled, run.netting, run.overdrafts, run.cards
+    )
+
+
 def ead_rwa_by_sub_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """EAD and unmitigated RWA by asset class and sub-class."""
     batch = _run(spark, data_dir, staged=True).capital_batch

@@ -55,6 +55,13 @@ CARD_ACCOUNT = _struct(
     *[(f"due_m{i:02d}", S) for i in range(1, 14)], *[(f"paid_m{i:02d}", S) for i in range(1, 14)],
 )
 
+# Results of earlier month-end runs, one row per run date and exposure.
+RUN_RESULT = _struct(
+    ("run_date", D), ("exposure_id", S), ("customer_id", S), ("asset_class", S), ("asset_sub_class", S),
+    ("ead_before_on", DBL), ("ead_before_off", DBL), ("ead_after_on", DBL), ("ead_after_off", DBL),
+    ("rwa_total", DBL), ("rwa_total_without_crm", DBL), ("rw_status", S),
+)
+
 # Spreadsheet column letters a..aj of the parameter workbook grid.
 GRID_COLUMNS = [chr(c) for c in range(ord("a"), ord("z") + 1)] + [f"a{chr(c)}" for c in range(ord("a"), ord("j") + 1)]
 
@@ -70,6 +77,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "overdraft": OVERDRAFT,
     "card_account": CARD_ACCOUNT,
     "param_sheet": PARAM_SHEET,
+    "run_result": RUN_RESULT,
 }
 
 # Raw exposure column -> landed name, for the columns copied unchanged.
