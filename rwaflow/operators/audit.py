@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rwaflow.functions.amounts import amount_columns
-from rwaflow.operators.report import LEAVES, TOP_LEVEL_LINES, TRANSACTOR_SUB_CLASS
+from rwaflow.operators.report import LEAVES, TOP_LEVEL_LINES, leaf_of_exposure
 from rwaflow.schemas import MONEY
 
 STAGES = ("SUPERSEDED", "NO_CUSTOMER", "NOT_REPORTED", "NO_WEIGHT", "REPORTED")
@@ -24,8 +24,7 @@ def report_control_totals(raw: DataFrame, keyless: DataFrame, capital: DataFrame
     nothing = F.lit(0).cast("decimal(32,4)")
     outstanding = amount_columns(F.col("outstanding_amt_lcy"), "outstanding")["outstanding"]
     sums = [F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("outstanding"), nothing).alias("outstanding")]
-    leaf = F.when(F.col("asset_sub_class") == TRANSACTOR_SUB_CLASS, F.lit("TRANSACTOR")).otherwise(F.col("asset_sub_class"))
-    stage = F.when(F.coalesce(leaf.isin(*LEAVES), F.lit(False)), F.when(F.col("rw_status") == "UNMAPPED", 4).otherwise(5)).otherwise(3)
+    stage = F.when(F.coalesce(leaf_of_exposure().isin(*LEAVES), F.lit(False)), F.when(F.col("rw_status") == "UNMAPPED", 4).otherwise(5)).otherwise(3)
     settled = capital.withColumn("stage_no", stage).groupBy("stage_no").agg(
         *sums, F.sum(F.col("ead_after_on") + F.col("ead_after_off")).alias("ead"), F.sum("rwa_total").alias("rwa")
     )

@@ -15,10 +15,10 @@ from rwaflow.functions.amounts import lenient_sum, parse_number, ratio
 from rwaflow.functions.bands import first_band
 from rwaflow.functions.dates import years_between_or_zero
 from rwaflow.functions.keys import loose_key, strict_key
+from rwaflow.settings import DEFAULTS, RuleSettings
 from rwaflow.sources.params import ParameterSet
 
 RETAIL_SOURCE_CLASSES = ("CLASS_OTH_RETAIL", "CLASS_REG_RETAIL", "CLASS_SME")
-REAL_ESTATE_MANUAL_CLASSES = ("Income CRE", "General CRE", "General RRE", "ADC")
 RETAIL_PARTIES = ("RETAIL", "SME_TT41")
 
 REGULATORY_RETAIL = "REGULATORY RETAIL"
@@ -42,7 +42,6 @@ LC_SOURCE_CLASSES = (
     "CLASS_CORP_OF",
     "CLASS_CORP_PF",
 )
-LC_TERM_CUTOFF = 12.0  # compared with the original maturity in years, as the parameter keys are built
 ON_BALANCE = "N/A"
 
 # Risk-weight key rule: sub-classes per line.
@@ -67,14 +66,14 @@ SHORT_TERM_MONTHS = 3.0
 FIN_INST = "FIN_INST"
 
 
-def with_basics(exposures: DataFrame) -> DataFrame:
+def with_basics(exposures: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Row-level columns that need no parameter: maturities, gross, retail amount, provision ratio."""
     out, interest, fees = F.col("outstanding"), F.col("interest"), F.col("fees")
     applies = F.coalesce(F.col("source_class").isin(*RETAIL_SOURCE_CLASSES), F.lit(False)) & (
-        F.col("manual_class").isNull() | ~F.col("manual_class").isin(*REAL_ESTATE_MANUAL_CLASSES)
+        F.col("manual_class").isNull() | ~F.col("manual_class").isin(*settings.retail_excluded)
     )
     orig_part = F.when(F.col("outstanding_orig_is_na"), F.lit(0).cast("decimal(22,4)")).otherwise(F.col("outstanding_orig"))
-    retail_amount = F.when(applies, (out + interest + orig_part).cast("decimal(24,4)"))
+    retail_amount = F.when(applies, (out + interest + orig_part if settings.retail_with_original else out + interest).cast("decimal(24,4)"))
     provision, prov_na, out_na = F.col("provision"), F.col("provision_is_na"), F.col("outstanding_is_na")
     provision_ratio = (
         F.when(provision.isNull() | prov_na | out_na, F.lit(0.0))
@@ -93,15 +92,15 @@ def with_basics(exposures: DataFrame) -> DataFrame:
     )
 
 
-def with_provision_band(exposures: DataFrame, params: ParameterSet) -> DataFrame:
-    band = first_band(F.col("provision_ratio"), params.rules.provision_bands, "CHECK", inclusive=False)
+def with_provision_band(exposures: DataFrame, params: ParameterSet, settings: RuleSettings = DEFAULTS) -> DataFrame:
+    band = first_band(F.col("provision_ratio"), params.rules.provision_bands[: settings.provision_bands], "CHECK", inclusive=False)
     return exposures.withColumn("provision_band", band)
 
 
-def ccf_key() -> Column:
+def ccf_key(settings: RuleSettings = DEFAULTS) -> Column:
     stc, src, prod = F.col("sub_type_code"), F.col("source_class"), F.col("product_type")
-    lc = (stc == "LC") & (prod == "LC") & src.isin(*LC_SOURCE_CLASSES)
-    term = F.when(F.col("original_maturity") < LC_TERM_CUTOFF, F.lit("< 12 months")).otherwise(F.lit("> 12 months"))
+    lc = (stc == "LC") & prod.isin(*settings.lc_products) & src.isin(*LC_SOURCE_CLASSES)
+    term = F.when(F.col("original_maturity") < settings.lc_term_cutoff, F.lit("< 12 months")).otherwise(F.lit("> 12 months"))
     return (
         F.when(stc.isin(*FC_SUB_TYPES), stc)
         .when(lc, strict_key(src, stc, prod, term))
@@ -109,9 +108,9 @@ def ccf_key() -> Column:
     )
 
 
-def with_ccf(exposures: DataFrame, params: ParameterSet) -> DataFrame:
+def with_ccf(exposures: DataFrame, params: ParameterSet, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """ccf_code (N/A marks on-balance) and ccf_rate (0 when the code has no rate)."""
-    coded = params.lookup(exposures, "ccf_map", ccf_key(), {"_ccf": "f2"})
+    coded = params.lookup(exposures, "ccf_map", ccf_key(settings), {"_ccf": "f2"})
     coded = coded.withColumn("ccf_code", F.coalesce(F.col("_ccf"), F.lit(ON_BALANCE))).drop("_ccf")
     rated = params.lookup(coded, "ccf_rates", F.col("ccf_code"), {"_rate": "f2"})
     return rated.withColumn("ccf_rate", F.coalesce(parse_number(F.col("_rate"), "double"), F.lit(0.0))).drop("_rate")
@@ -318,7 +317,7 @@ def risk_weight_key() -> Column:
     return strict_key(F.col("asset_class"), s, suffix)
 
 
-def with_risk_weight(exposures: DataFrame, params: ParameterSet) -> DataFrame:
+def with_risk_weight(exposures: DataFrame, params: ParameterSet, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """rw_key, risk_weight (short-term weight for short bank exposures), rw_lookup_status and rw_cc."""
     rules = params.rules
     df = exposures.withColumn("rw_key", risk_weight_key())
@@ -341,5 +340,7 @@ def with_risk_weight(exposures: DataFrame, params: ParameterSet) -> DataFrame:
         & (F.col("currency") != F.col("income_currency"))
         & w.isNotNull()
     )
-    adjusted = F.least(w * F.lit(rules.mismatch_multiplier), F.lit(rules.mismatch_cap))
+    multiplier = rules.mismatch_multiplier if settings.mismatch_multiplier is None else settings.mismatch_multiplier
+    cap = rules.mismatch_cap if settings.mismatch_cap is None else settings.mismatch_cap
+    adjusted = F.least(w * F.lit(multiplier), F.lit(cap))
     return df.withColumn("rw_cc", F.when(mismatch, adjusted).otherwise(w))

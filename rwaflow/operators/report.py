@@ -7,7 +7,7 @@ bridge join rather than ROLLUP.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,15 +79,19 @@ def line_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(i, line) for i, (line, _) in enumerate(LINES, start=1)], "line_no int, line string")
 
 
+def leaf_of_exposure() -> Column:
+    """The report leaf of an exposure, from its asset_sub_class."""
+    return F.when(F.col("asset_sub_class") == TRANSACTOR_SUB_CLASS, F.lit("TRANSACTOR")).otherwise(F.col("asset_sub_class"))
+
+
 def leaf_totals(results: DataFrame) -> DataFrame:
     """Sum every measure per leaf; all 27 leaves appear, with 0 when no exposure falls in a leaf.
 
     `results` holds one row per exposure with asset_sub_class and the MEASURES columns.
     """
     spark = results.sparkSession
-    leaf = F.when(F.col("asset_sub_class") == TRANSACTOR_SUB_CLASS, F.lit("TRANSACTOR")).otherwise(F.col("asset_sub_class"))
     sums = (
-        results.withColumn("leaf", leaf)
+        results.withColumn("leaf", leaf_of_exposure())
         .where(F.col("leaf").isin(*LEAVES))
         .groupBy("leaf")
         .agg(*[F.sum(F.col(m).cast("double")).alias(m) for m in MEASURES])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rwaflow.operators import accounts, capital, classify, counterparty, mitigation, protection, report
 from rwaflow.session import materialize, output_root
+from rwaflow.settings import DEFAULTS, RuleSettings
 from rwaflow.sources import landing
 from rwaflow.sources.params import ParameterSet
 from rwaflow.sources.raw import RawTables
@@ -86,11 +87,19 @@ def forget_parameters() -> None:
 class CapitalRun:
     """One run over the raw tables in `data_dir` (one `<table>.parquet` per extract)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", materialize_stages: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", materialize_stages: bool = False, settings: RuleSettings = DEFAULTS):
         self.spark = spark
         self.raw = RawTables(spark, data_dir, fmt)
         self.data_dir = data_dir
         self.materialize_stages = materialize_stages
+        self.settings = settings
+
+    def with_settings(self, settings: RuleSettings) -> CapitalRun:
+        """A run over the same tables under other rule settings; what no setting touches is shared."""
+        other = CapitalRun(self.spark, self.data_dir, self.raw.fmt, self.materialize_stages, settings)
+        for stage in ("exposure_landing", "collateral_landing", "netting", "customer_attributes", "overdraft_flags", "card_flags", "collateral", "guarantees"):
+            setattr(other, stage, getattr(self, stage))
+        return other
 
     @cached_property
     def output_dir(self) -> str:
@@ -162,15 +171,15 @@ class CapitalRun:
     @cached_property
     def exposures_shared(self) -> DataFrame:
         """Landed exposures with their customer's gross total and their share of it, from the exposures alone."""
-        rows = classify.with_basics(self.exposure_landing.settled)
+        rows = classify.with_basics(self.exposure_landing.settled, self.settings)
         totals = classify.exposure_customer_sums(rows).select("customer_id", "customer_gross")
         return classify.with_exposure_share(rows.join(totals, "customer_id", "left"))
 
     @cached_property
     def exposures_basic(self) -> DataFrame:
         """Row-level exposure columns: maturities, gross, retail amount, provision, CCF, EAD before CRM."""
-        df = classify.with_provision_band(classify.with_basics(self.exposure_landing.settled), self.params)
-        return self._stage(classify.with_ead_before_crm(classify.with_ccf(df, self.params)), "exposures")
+        df = classify.with_provision_band(classify.with_basics(self.exposure_landing.settled, self.settings), self.params, self.settings)
+        return self._stage(classify.with_ead_before_crm(classify.with_ccf(df, self.params, self.settings)), "exposures")
 
     @cached_property
     def customer_table(self) -> DataFrame:
@@ -205,7 +214,7 @@ class CapitalRun:
         """Every classification column up to rw_cc."""
         df = classify.with_exposure_rating(self.exposures_asset_class, self.params)
         df = classify.with_ltv(df, self.params)
-        return classify.with_risk_weight(df, self.params)
+        return classify.with_risk_weight(df, self.params, self.settings)
 
     @cached_property
     def classified(self) -> DataFrame:

@@ -118,7 +118,7 @@ class Rules:
     mismatch_cap: float | None
     retail_size_cap: float | None
     granularity_cap: float | None
-    provision_bands: tuple  # first two rows: (maximum, label), compared with <
+    provision_bands: tuple  # (maximum, label) by ordinal, compared with <
     ltv_bands: tuple  # (maximum, label) in ordinal order, compared with <=
     maturity_bands: tuple  # (maximum, label) in ordinal order, compared with <=
 
@@ -136,8 +136,8 @@ class Rules:
             return [by_block.get(block, {})[k] for k in sorted(by_block.get(block, {}))]
 
         provision = by_block.get("provision_bands", {})
-        provision_two = tuple(
-            (_number(provision[o][1]), provision[o][2]) if o in provision else (None, None) for o in (0, 1)
+        provision_all = tuple(
+            (_number(provision[o][1]), provision[o][2]) if o in provision else (None, None) for o in range(max(provision, default=-1) + 1)
         )
         return Rules(
             fx_haircut=cell("settings", 0, 1),
@@ -145,7 +145,7 @@ class Rules:
             mismatch_cap=cell("settings", 2, 1),
             retail_size_cap=cell("retail_limits", 1, 1),
             granularity_cap=cell("retail_limits", 2, 1),
-            provision_bands=provision_two,
+            provision_bands=provision_all,
             ltv_bands=tuple((_number(f3), f1) for (f1, _, f3) in ordered("ltv_bands")),
             maturity_bands=tuple((_number(f2), f3) for (_, f2, f3) in ordered("maturity_bands")),
         )
