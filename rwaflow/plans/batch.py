@@ -94,13 +94,6 @@ class CapitalRun:
         self.materialize_stages = materialize_stages
         self.settings = settings
 
-    def with_settings(self, settings: RuleSettings) -> CapitalRun:
-        """A run over the same tables under other rule settings; what no setting touches is shared."""
-        other = CapitalRun(self.spark, self.data_dir, self.raw.fmt, self.materialize_stages, settings)
-        for stage in ("exposure_landing", "collateral_landing", "netting", "customer_attributes", "overdraft_flags", "card_flags", "collateral", "guarantees"):
-            setattr(other, stage, getattr(self, stage))
-        return other
-
     @cached_property
     def output_dir(self) -> str:
         """Folder of the tables that jobs over this run write."""
