@@ -1,8 +1,9 @@
 """Removal of runs of lines that other documents have as well.
 
-A text's lines are cut into chunks where a rolling hash over the lines' hashes says so. The cuts depend on the lines
-alone, so a shared run of lines falls into the same chunks wherever it stands. A chunk of several lines that occurs
-again is kept at its first place only, after its bytes have been compared.
+Every two neighbouring lines of a text are a chunk, so chunks overlap and each run of two or more lines that occurs
+again consists of chunks that occur again, whatever stands around it. A chunk is kept at its first place only, after
+its bytes have been compared; a line goes if any chunk with it goes. The first place of each line is therefore kept.
+Blank lines do not count as lines; they go with the line before them.
 """
 
 from __future__ import annotations
@@ -15,62 +16,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rwaflow.llm.tables import arrow, small
-from rwaflow.llm.texts import SpanHash, flat, mix, slices
+from rwaflow.llm.texts import SPACE, SpanHash, flat, slices
 from rwaflow.session import materialize, release_staged, staged_count
 
-ROLL = 2  # lines that decide on a cut
-CUT = 3  # one line in so many ends a chunk
-LEAST = 2  # lines of the smallest chunk that may go
 
-
-def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end (after the last line feed), row and number of lines of each chunk; chunks cover every text."""
-    newline = np.flatnonzero(data == 10) + 1
-    ends = np.union1d(newline, offsets[1:][np.diff(offsets) > 0])
+def worded_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end (before the line feed) and row of each line that is not blank."""
+    ends = np.union1d(np.flatnonzero(data == 10) + 1, offsets[1:][np.diff(offsets) > 0])
     starts = np.append(0, ends)[:-1]
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    # The last line of a text has no line feed; it is the same line all the same.
-    hashes = SpanHash(data)(starts, ends - (data[ends - 1] == 10)) if len(ends) else np.zeros(0, np.uint64)
-    rolled = hashes.copy()
-    for k in range(1, ROLL):
-        rolled[k:] += hashes[:-k] * np.uint64(2 * k + 1) * (rows[k:] == rows[:-k])
-    last = np.append(rows[1:] != rows[:-1], True) if len(rows) else np.zeros(0, bool)
-    stop = np.flatnonzero((mix(rolled) % np.uint64(CUT) == 0) | last)
-    first = np.append(0, stop[:-1] + 1) if len(stop) else stop
-    return starts[first], ends[stop], rows[first], stop - first + 1
+    filled = np.append(0, np.cumsum(~SPACE[data]))
+    worded = filled[ends] > filled[starts]
+    starts, ends = starts[worded], ends[worded]
+    return starts, ends - (data[ends - 1] == 10), np.searchsorted(offsets, starts, "right") - 1
+
+
+def chunks(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of each chunk, given the rows of all lines."""
+    first = np.flatnonzero(rows[1:] == rows[:-1])
+    return first, first + 1
 
 
 def _cut(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The chunks' places and digests; with a column `places`, only the chunks there, and their bytes."""
     for part in slices(batch):
         data, offsets = flat(part.column("text"))
-        starts, ends, rows, lines = chunks(data, offsets)
-        ends = ends - (data[ends - 1] == 10)
-        keep = (lines >= LEAST) & (ends > starts)
-        starts, ends, rows, lines = starts[keep], ends[keep], rows[keep], lines[keep]
-        raw = data.tobytes()
-        yield {
-            "doc_id": part.column("doc_id").take(pa.array(rows)),
-            "place": pa.array(starts - offsets[rows]),
-            "lines": pa.array(lines),
-            "digest": pa.array(SpanHash(data)(starts, ends).view(np.int64)),
-            "chunk": pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
-        }
+        starts, ends, rows = worded_lines(data, offsets)
+        first, last = chunks(rows)
+        starts, ends, rows = starts[first], ends[last], rows[first]
+        places = starts - offsets[rows]
+        more = {}
+        if "places" in part.schema.names:
+            wanted = [set(p) for p in part.column("places").to_pylist()]
+            keep = np.array([p in wanted[r] for p, r in zip(places.tolist(), rows.tolist())], bool)
+            starts, ends, rows, places = starts[keep], ends[keep], rows[keep], places[keep]
+            raw = data.tobytes()
+            more = {"chunk": pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())}
+        digests = SpanHash(data)(starts, ends).view(np.int64)
+        yield {"doc_id": part.column("doc_id").take(pa.array(rows)), "place": pa.array(places), "digest": pa.array(digests)} | more
+
+
+def _by_document(chunks: DataFrame, name: str, *columns: str) -> DataFrame:
+    """Stored lists of the given columns for each doc_id, marked for broadcast if they are small."""
+    item = F.struct(*columns) if len(columns) > 1 else F.col(columns[0])
+    lists = materialize(chunks.groupBy("doc_id").agg(F.collect_list(item).alias(name)), name)
+    return small(lists, 64 + 40 * int(lists.agg(F.avg(F.size(name))).first()[0] or 0))
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks to remove: doc_id, place (first byte in the text), lines, digest.
+    """The chunks to remove: doc_id, place (first byte in the text), digest.
 
     The first place, by doc_id and then by place, of each repeated chunk is not among them.
     """
     mark = staged_count(docs.sparkSession)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    cut = materialize(arrow(docs, _cut, "doc_id long, place long, lines long, digest long, chunk binary"), "chunks")
+    cut = materialize(arrow(docs, _cut, "doc_id long, place long, digest long"), "chunks")
     often = materialize(cut.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1").select("digest"), "often")
-    again = cut.join(small(often), "digest", "left_semi")
-    first = again.groupBy("digest", "chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times")).where("times > 1")
+    places = _by_document(cut.join(small(often), "digest", "left_semi"), "places", "place")
+    again = materialize(arrow(docs.join(places, "doc_id"), _cut, "doc_id long, place long, digest long, chunk binary"), "again")
+    first = again.groupBy("digest", "chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"))
+    first = materialize(first.where("times > 1").drop("times"), "first")
     # The join compares the bytes, not only their digests.
     later = again.join(first, ["digest", "chunk"]).where(F.struct("doc_id", "place") != F.col("first"))
-    removed = materialize(later.select("doc_id", "place", "lines", "digest").distinct(), "removed")
+    removed = materialize(later.select("doc_id", "place", "digest").distinct(), "removed")
     release_staged(docs.sparkSession, mark, keep=1)
     return removed
 
@@ -78,49 +85,52 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 def _strip(batch: pa.RecordBatch) -> Iterator[dict]:
     for part in slices(batch):
         data, offsets = flat(part.column("text"))
-        starts, ends, rows, _ = chunks(data, offsets)
+        starts, ends, rows = worded_lines(data, offsets)
+        first, last = chunks(rows)
+        digests = SpanHash(data)(starts[first], ends[last]).view(np.int64)
+        gone = [{(g["place"], g["digest"]) for g in found} for found in part.column("gone").to_pylist()]
         places = starts - offsets[rows]
-        digests = SpanHash(data)(starts, ends - (data[ends - 1] == 10)).view(np.int64)
-        raw = data.tobytes()
-        bounds = np.searchsorted(rows, np.arange(part.num_rows + 1))
+        hit = np.array([(p, d) in gone[r] for p, d, r in zip(places[first].tolist(), digests.tolist(), rows[first].tolist())], bool)
+        lost = np.zeros(len(rows), bool)
+        lost[first[hit]] = lost[last[hit]] = True
+        until = np.minimum(np.append(starts[1:], len(data)), offsets[rows + 1])
+        edge = np.zeros(len(data) + 1, np.int64)
+        np.add.at(edge, starts[lost], 1)
+        np.add.at(edge, until[lost], -1)
+        kept = np.cumsum(edge[:-1]) == 0
         texts = []
-        for i, gone in enumerate(part.column("gone").to_pylist()):
-            gone = {(g["place"], g["digest"]) for g in gone}
-            kept = [raw[starts[k] : ends[k]] for k in range(bounds[i], bounds[i + 1]) if (places[k], digests[k]) not in gone]
-            text = b"".join(kept)
-            texts.append((text[:-1] if text.endswith(b"\n") and not raw[offsets[i] : offsets[i + 1]].endswith(b"\n") else text).decode("utf-8", "replace"))
-        yield {c: part.column(c) for c in part.schema.names if c not in ("gone", "text")} | {"text": pa.array(texts, pa.string())}
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            text = data[a:b][kept[a:b]].tobytes()
+            # A text that ended without a line feed still does.
+            texts.append((text[:-1] if text.endswith(b"\n") and data[b - 1] != 10 else text).decode("utf-8", "replace"))
+        others = {c: part.column(c) for c in part.schema.names if c not in ("gone", "text")}
+        yield others | {"text": pa.array(texts, pa.string()), "_lost": pa.array(np.bincount(rows[lost], minlength=part.num_rows))}
 
 
 def without_chunks(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """docs with the given chunks cut out of text; all other columns and rows as they are."""
-    gone = materialize(removed.groupBy("doc_id").agg(F.collect_list(F.struct("place", "digest")).alias("gone")), "gone")
-    gone = small(gone, 400)
+    """docs with the lines of the given chunks cut out of text, and their number as _lost; all else as it is."""
+    gone = _by_document(removed, "gone", "place", "digest")
     others = [c for c in docs.columns if c != "text"]
     touched = docs.join(gone.withColumnsRenamed({"gone": "_gone"}), "doc_id").select(*others, "text", F.col("_gone").alias("gone"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in touched.schema if f.name not in ("gone", "text"))
-    stripped = arrow(touched, _strip, f"{fields}, text string")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns).unionByName(stripped.select(docs.columns))
+    stripped = arrow(touched, _strip, f"{fields}, text string, _lost long")
+    whole = docs.join(gone, "doc_id", "left_anti").select(*docs.columns, F.lit(0).cast("long").alias("_lost"))
+    return whole.unionByName(stripped)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Cut repeated chunks out of the texts; documents left without a word go; n_chars follows the text if present.
+    """Cut repeated runs of lines out of the texts; documents left without a word go; n_chars follows the text if present.
 
     Null texts and documents that were blank before stay as they are, as do rows without a doc_id. Rows of one doc_id
     are one document.
     """
-    removed = repeated_chunks(docs)
-    left = without_chunks(docs, removed)
+    left = without_chunks(docs, repeated_chunks(docs))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    ids = materialize(removed.select("doc_id").distinct(), "ids").withColumn("_touched", F.lit(True))
-    left = left.join(small(ids), "doc_id", "left").where(F.col("_touched").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return left.select(docs.columns)
+    return left.where((F.col("_lost") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the runs of lines they share with earlier ones: doc_id, text, n_removed_lines."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    removed = repeated_chunks(docs)
-    counts = materialize(removed.groupBy("doc_id").agg(F.sum("lines").alias("n_removed_lines")), "counts")
-    return without_chunks(docs, removed).join(small(counts), "doc_id", "left").select("doc_id", "text", F.coalesce("n_removed_lines", F.lit(0)).alias("n_removed_lines"))
+    return without_chunks(docs, repeated_chunks(docs)).withColumnRenamed("_lost", "n_removed_lines")

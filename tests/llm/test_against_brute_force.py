@@ -131,16 +131,27 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 60
 
 
-def test_lines_shared_by_documents_go(docs):
+def test_lines_shared_by_documents_go(docs, texts):
     from rwaflow.llm.lines import drop_repeated_lines
 
     found = rows(drop_repeated_lines(docs))
-    # Of two copies the later one keeps at most lines that are chunks of their own.
-    assert found[1]["text"] and (2 not in found or 0 < len(found[2]["text"]) < len(found[1]["text"]) / 4)
-    assert len(found[5]["text"]) < 40 * 8 + 80 * 8 and found[5]["n_chars"] == len(found[5]["text"])
+    assert found[1]["text"] and 2 not in found
+    own = next(t[1] for t in texts if t[0] == 5).split("\n")[:5]
+    assert found[5]["text"] == "\n".join(own) and found[5]["n_chars"] == len(found[5]["text"])
     assert found[6]["text"] is None and found[7]["text"] == "" and None in found
 
 
+def test_every_shared_run_of_lines_goes(spark):
+    from rwaflow.llm.lines import drop_repeated_lines
+
+    # Made-up texts: runs of 2 to 7 lines of the first one, each between lines of its own.
+    made = [(0, "\n".join(f"shared line {k}" for k in range(30)))]
+    made += [(i, "\n".join([f"own {i}", *made[0][1].split("\n")[i : i + 2 + i % 6], "", f"end {i}"])) for i in range(1, 24)]
+    made += [(30, "own 30\nshared line 3\nend 30")]
+    found = rows(drop_repeated_lines(spark.createDataFrame(made, "doc_id long, text string")))
+    assert {i: r["text"] for i, r in found.items()} == {0: made[0][1], 30: made[-1][1]} | {i: f"own {i}\nend {i}" for i in range(1, 24)}
+
+
 def test_disguised_words_are_restored():
     from rwaflow.llm.toxicity import restore
 
