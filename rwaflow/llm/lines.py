@@ -3,7 +3,8 @@
 Every two neighbouring lines of a text are a chunk, so chunks overlap and each run of two or more lines that occurs
 again consists of chunks that occur again, whatever stands around it. A chunk is kept at its first place only, after
 its bytes have been compared; a line goes if any chunk with it goes. The first place of each line is therefore kept.
-Blank lines do not count as lines; they go with the line before them.
+Blank lines do not count as lines; they go with the line before them. A text of a single line is one chunk, so that it
+goes if another text consists of the same line.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ def worded_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 def chunks(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last line of each chunk, given the rows of all lines."""
-    first = np.flatnonzero(rows[1:] == rows[:-1])
-    return first, first + 1
+    same = rows[1:] == rows[:-1]
+    alone = ~(np.append(False, same) | np.append(same, False))[: len(rows)]
+    first = np.flatnonzero(np.append(same, False)[: len(rows)] | alone)
+    return first, first + ~alone[first]
 
 
 def _cut(batch: pa.RecordBatch) -> Iterator[dict]:

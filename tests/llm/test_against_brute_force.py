@@ -152,6 +152,16 @@ def test_every_shared_run_of_lines_goes(spark):
     assert {i: r["text"] for i, r in found.items()} == {0: made[0][1], 30: made[-1][1]} | {i: f"own {i}\nend {i}" for i in range(1, 24)}
 
 
+def test_full_copies_go_completely(spark):
+    from rwaflow.llm.lines import drop_repeated_lines
+
+    # Made-up texts of one to nine lines, each there three times; the last one only holds a line that is a text elsewhere.
+    made = [(100 * copy + n, "\n".join(f"text {n} line {k}" for k in range(n))) for copy in range(3) for n in range(1, 10)]
+    made += [(300, "before\ntext 1 line 0\nafter")]
+    found = rows(drop_repeated_lines(spark.createDataFrame(made, "doc_id long, text string")))
+    assert {i: r["text"] for i, r in found.items()} == dict(made[:9] + made[-1:])
+
+
 def test_disguised_words_are_restored():
     from rwaflow.llm.toxicity import restore
 
