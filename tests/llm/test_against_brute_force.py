@@ -173,6 +173,32 @@ def test_disguised_words_are_restored():
     assert restore([b"1d10t", b"m0r0n", b"l.o.s.e.r", b"stuuupid", b"idiot"], pairs) == [b"idiot", b"moron", b"loser", b"stupid", b"idiot"]
 
 
+@pytest.fixture(scope="module")
+def insult_model(spark):
+    """A model of made-up texts, of which those with an insult are labelled toxic."""
+    from rwaflow.llm.toxicity import train
+
+    rng = np.random.default_rng(3)
+    plain = "you are a the garden letter morning will see water table they open window number house small river green today".split()
+    made = [(i, " ".join([*rng.choice(plain, 12), *(rng.choice(["idiot", "loser", "stupid", "moron"], 2) if i % 2 else ()), *rng.choice(plain, 3)])) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in made], "doc_id long, toxic int")
+    return train(spark.createDataFrame(made, "doc_id long, text string"), labels)
+
+
+def toxic_texts(spark, model, texts):
+    from rwaflow.llm.toxicity import score_documents
+
+    found = rows(score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model))
+    return [t for i, t in enumerate(texts) if found[i]["predicted"]]
+
+
+def test_disguised_words_count_in_documents(spark, insult_model):
+    # Made-up spellings.
+    toxic = ["1d10t", "l053r", "1d!0t", "i--d--i--o--t", "stuupid", "m0r0n", "5tup1d", "idiot"]
+    toxic = [f"you see the {word} today" for word in toxic]
+    assert toxic_texts(spark, insult_model, toxic + ["you see the letter today", "open 1001 small 10-10 tables"]) == toxic
+
+
 def test_held_out_accuracy(spark, data_root):
     from rwaflow.llm.language import document_languages
     from rwaflow.llm.toxicity import document_toxicity
