@@ -199,6 +199,22 @@ def test_disguised_words_count_in_documents(spark, insult_model):
     assert toxic_texts(spark, insult_model, toxic + ["you see the letter today", "open 1001 small 10-10 tables"]) == toxic
 
 
+def test_spaced_out_words_count_in_documents(spark, insult_model):
+    # Made-up texts; the last toxic ones are a spaced-out sentence of over 48 letters and a token of over 48 bytes.
+    long = "they see the small green house and you are a stupid idiot"
+    toxic = [" ".join(t.replace(" ", "")) for t in ("a loser", "you idiot", long)] + ["i.a.m.a.l.o.s.e.r", "-".join("thegardenwaterwindow" + "1d10t" + "morning")]
+    clean = [" ".join("theyseethesmallgreenhouse" * 4), "1 2 3 4 5 6 7 8 9 0 " * 9]
+    assert toxic_texts(spark, insult_model, toxic + clean) == toxic
+
+
+def test_long_tokens_are_decoded_like_short_ones():
+    from rwaflow.llm.toxicity import restore
+
+    pairs = np.log(np.full((27, 27), 1 / 27))
+    token = b"".join(b"%c." % (97 + i * 7 % 26) for i in range(500))
+    assert restore([token, b"a.b", token[:49]], pairs) == [token.replace(b".", b""), b"ab", token[:49].replace(b".", b"")]
+
+
 def test_held_out_accuracy(spark, data_root):
     from rwaflow.llm.language import document_languages
     from rwaflow.llm.toxicity import document_toxicity
