@@ -65,18 +65,20 @@ def targets(sources: DataFrame) -> DataFrame:
     return sources.withColumn("target", F.least(F.col("weight") * float(level), limit))
 
 
-def plan(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def plan(docs: DataFrame, shards: int = SHARDS, *carried: str) -> DataFrame:
     """Decide how often and for which shards each document is taken.
 
     docs: doc_id, source, text; other columns are ignored. Returns a row for each row of docs: doc_id, size (words),
     source_size, target (both of its source), taken (words taken, repeats counted), shards (one entry for each time).
     Null texts have size 0. A null source is a source of its own, last in order. Rows that repeat a doc_id are further
-    documents of the source. The same input gives the same plan.
+    documents of the source. The same input gives the same plan. Columns named in `carried` are returned as well.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))  # "" stands for null
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), source.alias("key"), size.alias("size"))
-    rows = materialize(rows.withColumn("draw", F.xxhash64("doc_id", F.lit(17))), "sizes")
+    # Rows without a doc_id are dealt by their text, or they would all fall into one block.
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(17))).otherwise(F.xxhash64(F.col("doc_id").cast("long"), F.lit(17)))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), source.alias("key"), size.alias("size"), draw.alias("draw"), *carried)
+    rows = materialize(rows, "sizes")
     sources = rows.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     sources = targets(ranked(sources, F.when(F.col("key") != "", F.col("key")).asc_nulls_last()))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -115,17 +117,21 @@ def plan(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows = rows.withColumn("times", times)
     turns = F.when(F.col("times") > 0, F.sequence(F.lit(0), F.col("times") - 1)).otherwise(F.array().cast("array<int>"))
     shard = F.transform(turns, lambda k: F.size(F.filter("ends", lambda e: e <= k * F.col("n") + F.col("place"))))
-    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), shard.alias("shards"))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), shard.alias("shards"), *carried)
 
 
 def mix_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The documents of the mix, repeats included, each shard shuffled by itself; columns stay.
 
-    Rows of one doc_id are taken as often as its first row in the plan; rows without a doc_id are left out.
+    Rows of one doc_id are taken as often as its first row in the plan; each row without a doc_id is a document of its own.
     """
-    taken = plan(docs, shards).where("doc_id is not null and size(shards) > 0").groupBy("doc_id").agg(F.max("shards").alias("_shards"))
-    rows = docs.join(small(materialize(taken, "taken")), "doc_id").withColumn("_shard", F.explode("_shards"))
-    return rows.repartition(shards, "_shard").sortWithinPartitions("_shard", F.xxhash64("doc_id", "_shard")).select(docs.columns)
+    # These rows are stored with a number, so that it is the same in the plan and in the mix.
+    unnamed = materialize(docs.where("doc_id is null").withColumn("_row", F.monotonically_increasing_id()), "unnamed")
+    rows = docs.where("doc_id is not null").withColumn("_row", F.lit(-1).cast("long")).unionByName(unnamed)
+    rows = rows.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
+    taken = plan(rows, shards, "_doc", "_row").where("size(shards) > 0").groupBy("_doc", "_row").agg(F.max("shards").alias("_shards"))
+    rows = rows.join(small(materialize(taken, "taken")), ["_doc", "_row"]).withColumn("_shard", F.explode("_shards"))
+    return rows.repartition(shards, "_shard").sortWithinPartitions("_shard", F.xxhash64("_doc", "_row", "_shard")).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,16 @@ def test_mix_meets_targets(spark):
     assert quotas.sum(1).tolist() == [5, 0, 7] and quotas.sum(0).tolist() == [4, 4, 4]
 
 
+def test_rows_without_an_id_are_mixed(spark):
+    from rwaflow.llm.mixing import mix_documents, plan
+
+    made = [(None if i % 3 else i, f"text {i}", "ab"[i % 2]) for i in range(600)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    mixed = mix_documents(docs, 4)
+    assert mixed.count() == plan(docs, 4).agg(F.sum(F.size("shards"))).first()[0]
+    assert mixed.where("doc_id is null and source = 'a'").select("text").distinct().count() == 200
+
+
 def test_archives_round_trip(spark, scratch):
     from rwaflow.llm.warc import parse, read_archives, record, write_archives
 
