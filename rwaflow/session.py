@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,12 @@ def staging_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-_staged: dict[str, list[str]] = {}
+# Stages by application and thread, so that jobs running side by side do not delete each other's.
+_staged: dict[tuple[str, int], list[str]] = {}
+
+
+def _stages(spark: SparkSession) -> list[str]:
+    return _staged.setdefault((spark.sparkContext.applicationId, threading.get_ident()), [])
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -53,16 +59,16 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{staging_root(spark)}/rwaflow-{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    _staged.setdefault(spark.sparkContext.applicationId, []).append(path)
+    _stages(spark).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def release_staged(spark: SparkSession, since: int = 0, keep: int = 0) -> None:
-    """Delete the stages that this session has written after its first `since` ones, but for the last `keep`.
+    """Delete the stages that this thread has written in the session after its first `since` ones, but for the last `keep`.
 
     DataFrames that read a deleted stage end with it.
     """
-    paths = _staged.get(spark.sparkContext.applicationId, [])
+    paths = _stages(spark)
     gone = paths[since : len(paths) - keep]
     for path in gone:
         target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -71,8 +77,8 @@ def release_staged(spark: SparkSession, since: int = 0, keep: int = 0) -> None:
 
 
 def staged_count(spark: SparkSession) -> int:
-    """How many stages this session holds, for `release_staged`."""
-    return len(_staged.get(spark.sparkContext.applicationId, []))
+    """How many stages this thread holds in the session, for `release_staged`."""
+    return len(_stages(spark))
 
 
 def output_root(spark: SparkSession) -> str:
