@@ -89,8 +89,9 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Dat
     done = []
     while True:
         # A component is named by its top.
-        whole = current.groupBy("top").agg(F.max("weight").alias("whole"), F.min("depth").alias("begin"))
-        heavy = current.join(whole, "top").where(2 * F.col("weight") > F.col("whole"))
+        whole = materialize(current.groupBy("top").agg(F.max("weight").alias("whole"), F.min("depth").alias("begin")), "whole")
+        # Stored before they are aggregated, so that the rows of a large component need not stay together in the join.
+        heavy = materialize(current.join(small(whole, 48), "top").where(2 * F.col("weight") > F.col("whole")), "heavy")
         centre = F.max_by(F.struct("node", "conv_id", "depth", "weight", "begin"), "depth").alias("centre")
         centres = materialize(heavy.groupBy("top").agg(centre), "centres")
         if centres.isEmpty():

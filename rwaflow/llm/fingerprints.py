@@ -70,6 +70,8 @@ def close_pairs(prints: DataFrame) -> DataFrame:
 
     Those that meet at a variant are within RADIUS of one another, so each is tied to one of them instead of to all.
     """
+    # Each row becomes 65, so the few files that hold the fingerprints are dealt out first.
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
     flip = F.when(F.col("bit") < BITS, F.expr("shiftleft(1L, bit)")).otherwise(F.lit(0).cast("long"))
     sent = prints.select("print", F.explode(F.sequence(F.lit(0), F.lit(BITS))).alias("bit")).withColumn("flip", flip)
     met = sent.groupBy(F.col("print").bitwiseXOR(F.col("flip")).alias("variant")).agg(F.bit_or("flip").alias("flips"), F.max(F.col("flip") == 0).alias("own"))

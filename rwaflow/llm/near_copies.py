@@ -61,6 +61,23 @@ def _segments(sets: np.ndarray, bounds: np.ndarray, part: np.ndarray) -> tuple[n
     return starts, np.searchsorted(bounds, starts, "right") - 1
 
 
+def _empty_parts(few: np.ndarray, count: np.ndarray, spare: np.ndarray, index: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Empty parts of the rows `few`, but for the first `spare` of each row, and their rows.
+
+    count: parts of each of these rows; index, owner: the parts that hold shingles, of all n rows.
+    """
+    begin = np.cumsum(count) - count
+    free = np.ones(int(count.sum()), bool)
+    place = np.full(n, -1)
+    place[few] = begin
+    at = place[owner]
+    free[at[at >= 0] + index[at >= 0].astype(np.int64)] = False
+    seen = np.append(0, np.cumsum(free))
+    found = np.flatnonzero(free & (seen[1:] - np.repeat(seen[begin], count) > np.repeat(spare, count)))
+    rows = np.repeat(few, count)[found]
+    return (found - place[rows]).astype(np.uint64), rows
+
+
 def parity_bits(spread: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Parity sketches of all sets in one array of 64-bit words, and each set's offsets in it.
 
@@ -110,10 +127,10 @@ def _sketch(words: int, percent: int):
                     # Equal empty parts say least, so they are the first to be left out; more of them are joined as others are.
                     empty = parts[band] - np.bincount(owner, minlength=len(size))
                     left[np.arange(len(size)), band & 1] = np.maximum(spare[band] - empty, 0)
-                    for row in np.flatnonzero((empty > spare[band]) & (size > 0)):
-                        gone = np.setdiff1d(np.arange(parts[band[row]], dtype=np.uint64), index[owner == row])[spare[band[row]] :]
-                        index, value = np.append(index, gone), np.append(value, np.zeros(len(gone), np.uint64))
-                        owner = np.append(owner, np.full(len(gone), row))
+                    few = np.flatnonzero((empty > spare[band]) & (size > 0))
+                    more, rows_of_more = _empty_parts(few, parts[band[few]], spare[band[few]], index, owner, len(size))
+                    index, owner = np.append(index, more), np.append(owner, rows_of_more)
+                    value = np.append(value, np.zeros(len(more), np.uint64))
                     salt = band[owner].astype(np.uint64) << np.uint64(40) | index
                     # The last bit tells a set's two bands apart.
                     keys.append(mix(value ^ mix(salt)) & ~np.uint64(1) | (band[owner] & 1).astype(np.uint64))
@@ -170,10 +187,11 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     single = known.join(small(classes.select(F.col("doc").alias("doc_id")), 16), "doc_id", "left_semi")
 
     same = F.count("*").over(Window.partitionBy("part"))
-    parts = single.select(F.explode("parts").alias("part"), F.col("doc_id").alias("doc"), "left").withColumn("shared", same).where("shared > 1")
     band = F.col("part").bitwiseAND(1)
+    parts = single.select(F.explode("parts").alias("part"), F.col("doc_id").alias("doc"), "left")
+    parts = parts.withColumn("left", F.get("left", band.cast("int"))).withColumn("shared", same).where("shared > 1")
     frequent = F.row_number().over(Window.partitionBy("doc", band).orderBy(F.desc("shared"), "part"))
-    parts = parts.withColumn("rank", frequent).where(F.col("rank") > F.get("left", band.cast("int")))
+    parts = parts.withColumn("rank", frequent).where(F.col("rank") > F.col("left"))
     parts = materialize(parts.select("part", "doc", "shared"), "parts")
     met = materialize(parts.select("doc").distinct(), "met")
     identities = materialize(rows.select("doc_id", "n", "a", "b"), "identities")

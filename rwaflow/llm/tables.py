@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -14,6 +15,14 @@ from rwaflow.session import materialize
 BROADCAST_BYTES = 32 << 20
 
 
+def _give_back() -> None:
+    """Return freed memory to the system: a Python worker serves one task after another and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def arrow(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[dict] | Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply `step` to each Arrow batch; it yields record batches or dicts of columns in the schema's order."""
     types = df.sparkSession.createDataFrame([], schema).schema
@@ -23,7 +32,7 @@ def arrow(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[dict] | Itera
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pa.default_memory_pool().release_unused()
+            _give_back()
             for out in step(batch):
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) and c.type == f.type else pa.array(c, f.type) if not isinstance(c, pa.Array) else c.cast(f.type) for c, f in zip(out.values(), target, strict=True)], schema=target)
 

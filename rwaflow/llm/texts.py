@@ -26,12 +26,15 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** n modulo 2 ** 64, kept between calls."""
-    if base not in _powers or len(_powers[base]) <= n:
+    """base ** 0 .. base ** n modulo 2 ** 64; kept between calls as far as a slice needs them."""
+    powers = _powers.get(base)
+    if powers is None or len(powers) <= n:
         steps = np.full(max(n, SLICE_BYTES) + 1, base, np.uint64)
         steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][: n + 1]
+        powers = np.multiply.accumulate(steps)
+        if n <= SLICE_BYTES:
+            _powers[base] = powers
+    return powers[: n + 1]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
