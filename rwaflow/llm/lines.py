@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rwaflow.llm.tables import arrow, small
+from rwaflow.llm.tables import arrow, set_aside, small
 from rwaflow.llm.texts import SPACE, SpanHash, flat, slices
 from rwaflow.session import materialize, release_staged, staged_count
 
@@ -127,10 +127,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Null texts and documents that were blank before stay as they are, as do rows without a doc_id. Rows of one doc_id
     are one document.
     """
-    left = without_chunks(docs, repeated_chunks(docs))
+    plain, restored = set_aside(docs, "doc_id", "text", "n_chars")
+    left = without_chunks(plain, repeated_chunks(plain))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return left.where((F.col("_lost") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    return restored(left.where((F.col("_lost") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

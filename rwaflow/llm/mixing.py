@@ -14,13 +14,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rwaflow.llm.tables import small
+from rwaflow.llm.tables import set_aside, small
 from rwaflow.llm.texts import WORD
 from rwaflow.session import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)  # by place in the order of sources, repeating
 MOST_REPEATS = 3  # times a source may be used
-SHARDS = 64
+SHARD_WORDS = 4_000_000  # words of an output shard, unless the number of shards is given
 BLOCK_DOCUMENTS = 64  # documents of a block, until a source has MOST_BLOCKS
 MOST_BLOCKS = 1 << 16
 GROUP = 1024  # sources split together
@@ -65,11 +65,12 @@ def targets(sources: DataFrame) -> DataFrame:
     return sources.withColumn("target", F.least(F.col("weight") * float(level), limit))
 
 
-def plan(docs: DataFrame, shards: int = SHARDS, *carried: str) -> DataFrame:
+def plan(docs: DataFrame, shards: int | None = None, *carried: str) -> DataFrame:
     """Decide how often and for which shards each document is taken.
 
     docs: doc_id, source, text; other columns are ignored. Returns a row for each row of docs: doc_id, size (words),
     source_size, target (both of its source), taken (words taken, repeats counted), shards (one entry for each time).
+    Without a given number, there is a shard for each SHARD_WORDS words of the mix. Sources without a word give nothing.
     Null texts have size 0. A null source is a source of its own, last in order. Rows that repeat a doc_id are further
     documents of the source. The same input gives the same plan. Columns named in `carried` are returned as well.
     """
@@ -97,6 +98,7 @@ def plan(docs: DataFrame, shards: int = SHARDS, *carried: str) -> DataFrame:
     quotas = materialize(quotas.withColumn("part", F.floor(F.col("rank") / GROUP)), "quotas")
     parts = sorted(quotas.groupBy("part").agg(F.sum("quota")).collect())
     total = sum(p[1] for p in parts)
+    shards = shards or max(1, -(-int(sources.agg(F.sum("target")).first()[0] or 0) // SHARD_WORDS))
     even = np.diff(np.arange(shards + 1) * total // shards)
     capacities = dict(zip([p[0] for p in parts], split_quotas(np.array([p[1] for p in parts], np.int64), even, np.random.default_rng(1)))) if parts else {}
 
@@ -112,7 +114,7 @@ def plan(docs: DataFrame, shards: int = SHARDS, *carried: str) -> DataFrame:
     # Only the block in which the rest ends is cut, between documents.
     inner = Window.partitionBy("rank", "block").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     ahead = F.col("before") + F.coalesce(F.sum("size").over(inner), F.lit(0))
-    once_more = (F.col("before") + F.col("words") <= F.col("rest")) | (ahead + F.col("size") / 2 < F.col("rest"))
+    once_more = (F.col("source_size") > 0) & ((F.col("before") + F.col("words") <= F.col("rest")) | (ahead + F.col("size") / 2 < F.col("rest")))
     times = (F.col("whole") + F.when(once_more, 1).otherwise(0)).cast("int")
     rows = rows.withColumn("times", times)
     turns = F.when(F.col("times") > 0, F.sequence(F.lit(0), F.col("times") - 1)).otherwise(F.array().cast("array<int>"))
@@ -120,18 +122,21 @@ def plan(docs: DataFrame, shards: int = SHARDS, *carried: str) -> DataFrame:
     return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), shard.alias("shards"), *carried)
 
 
-def mix_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def mix_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
     """The documents of the mix, repeats included, each shard shuffled by itself; columns stay.
 
     Rows of one doc_id are taken as often as its first row in the plan; each row without a doc_id is a document of its own.
     """
     # These rows are stored with a number, so that it is the same in the plan and in the mix.
+    docs, restored = set_aside(docs, "doc_id", "source", "text")
     unnamed = materialize(docs.where("doc_id is null").withColumn("_row", F.monotonically_increasing_id()), "unnamed")
     rows = docs.where("doc_id is not null").withColumn("_row", F.lit(-1).cast("long")).unionByName(unnamed)
     rows = rows.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
     taken = plan(rows, shards, "_doc", "_row").where("size(shards) > 0").groupBy("_doc", "_row").agg(F.max("shards").alias("_shards"))
-    rows = rows.join(small(materialize(taken, "taken")), ["_doc", "_row"]).withColumn("_shard", F.explode("_shards"))
-    return rows.repartition(shards, "_shard").sortWithinPartitions("_shard", F.xxhash64("_doc", "_row", "_shard")).select(docs.columns)
+    taken = materialize(taken, "taken")
+    count = (taken.agg(F.max(F.array_max("_shards"))).first()[0] or 0) + 1
+    rows = rows.join(small(taken), ["_doc", "_row"]).withColumn("_shard", F.explode("_shards"))
+    return restored(rows.repartitionById(count, "_shard").sortWithinPartitions(F.xxhash64("_doc", "_row", "_shard")))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

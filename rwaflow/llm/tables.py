@@ -39,6 +39,15 @@ def arrow(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[dict] | Itera
     return df.mapInArrow(run, types)
 
 
+def set_aside(df: DataFrame, *kept: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Rename all columns but `kept`, so that names used inside an operator cannot clash with them.
+
+    Also returns a function that gives the columns of df, named and ordered as before, from a table that still has them.
+    """
+    names = [c if c in kept else f"other_{i}" for i, c in enumerate(df.columns)]
+    return df.toDF(*names), lambda out: out.select(names).toDF(*df.columns)
+
+
 def small(df: DataFrame, row_bytes: int = 64) -> DataFrame:
     """Mark a stored table for broadcast if its counted size is within BROADCAST_BYTES; else leave the join to Spark."""
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
