@@ -47,15 +47,6 @@ def lenient_sum(*cols: Column) -> Column:
     return reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(0).cast(MONEY)) for c in cols]).cast(MONEY)
 
 
-def to_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double; NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def rounded_money(x: Column) -> Column:
-    """A double turned back into money, rounding half up at the fourth decimal."""
-    return (F.floor(x * 10000 + 0.5).cast("decimal(22,0)") * F.lit(0.0001).cast("decimal(5,4)")).cast(MONEY)

@@ -111,12 +111,13 @@ def with_guarantee_adjustment(exposures: DataFrame, guarantees: DataFrame) -> Da
 
 
 def allocate_collateral(collateral: DataFrame, adjusted_exposures: DataFrame) -> DataFrame:
-    """allocated = (customer's sum of coll_maturity_adjusted) x share x (1 - haircut); 0 without exposures."""
+    """allocated = (customer's sum of coll_maturity_adjusted) x share x (1 - haircut).
+
+    The sum is 0 for a customer without exposures; a missing share or haircut gives NULL whatever the sum is.
+    """
     sums = adjusted_exposures.groupBy("customer_id").agg(F.sum("coll_maturity_adjusted").alias("_s"))
     df = collateral.join(sums, "customer_id", "left")
-    allocated = F.when(F.col("_s").isNull(), F.lit(0.0)).otherwise(
-        F.col("_s") * F.col("share") * (F.lit(1.0) - F.col("haircut_rate"))
-    )
+    allocated = F.coalesce("_s", F.lit(0.0)) * F.col("share") * (F.lit(1.0) - F.col("haircut_rate"))
     return df.withColumn("allocated", allocated).drop("_s")
 
 

@@ -14,33 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lookup(
-    df: DataFrame,
-    mapping: DataFrame,
-    key: Column,
-    outputs: dict[str, str],
-    found: str | None = None,
-    broadcast: bool = True,
-) -> DataFrame:
-    """Left lookup of `key` in a first-wins map (columns map_key, f1..f3).
-
-    `outputs` maps new column names to map fields. `found`, when given, names a boolean column that is
-    true on a hit. A NULL key never matches. Row count and grain of `df` are preserved because the map
-    holds one row per key.
-    """
-    tmp = "_lookup_key"
-    fields = [F.col("map_key").alias(tmp)] + [F.col(src).alias(dst) for dst, src in outputs.items()]
-    if found:
-        fields.append(F.lit(True).alias(found))
-    right = mapping.select(*fields)
-    if broadcast:
-        right = F.broadcast(right)
-    out = df.withColumn(tmp, key).join(right, on=tmp, how="left").drop(tmp)
-    if found:
-        out = out.withColumn(found, F.coalesce(F.col(found), F.lit(False)))
-    return out
-
-
 def attach_totals(df: DataFrame, by: list[str], totals: dict[str, Column]) -> DataFrame:
     """Attach per-key aggregates to every row (a spreadsheet SUMIFS over the same table).
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The 27 report leaf codes (asset sub-classes), in report order.
 LEAVES = (
@@ -75,10 +74,6 @@ def bridge_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "line_no int, line string, leaf string")
 
 
-def line_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(i, line) for i, (line, _) in enumerate(LINES, start=1)], "line_no int, line string")
-
-
 def leaf_of_exposure() -> Column:
     """The report leaf of an exposure, from its asset_sub_class."""
     return F.when(F.col("asset_sub_class") == TRANSACTOR_SUB_CLASS, F.lit("TRANSACTOR")).otherwise(F.col("asset_sub_class"))
@@ -207,10 +202,20 @@ def report_combined(lines: DataFrame) -> DataFrame:
     return df.withColumn("total", F.col("outstanding")).select(*REPORT_COLUMNS).orderBy("line_no")
 
 
-REPORT_SCHEMA = T.StructType(
-    [T.StructField("line_no", T.IntegerType()), T.StructField("line", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in REPORT_COLUMNS[2:]]
-)
+def lines_by(results: DataFrame, group: str, groups: list[str]) -> DataFrame:
+    """The combined report's EAD and RWA after mitigation for each of `groups`, and the exposures without a weight.
+
+    `results` holds one row per exposure and group. Every group has all 26 lines, with 0 where no exposure falls.
+    """
+    figures = {
+        "ead_after_crm": F.coalesce(F.sum("ead_after_on"), F.lit(0.0)) + F.coalesce(F.sum("ead_after_off"), F.lit(0.0)),
+        "rwa_with_crm": F.coalesce(F.sum("rwa_on"), F.lit(0.0)) + F.coalesce(F.sum("rwa_off"), F.lit(0.0)),
+        "unmapped": F.count_if(F.col("rw_status") == "UNMAPPED"),
+    }
+    leaves = results.groupBy(group, leaf_of_exposure().alias("leaf")).agg(*(v.alias(k) for k, v in figures.items()))
+    bridge = bridge_table(results.sparkSession).withColumn(group, F.explode(F.array(*map(F.lit, groups))))
+    zero = {"ead_after_crm": 0.0, "rwa_with_crm": 0.0, "unmapped": 0}
+    return bridge.join(leaves, [group, "leaf"], "left").groupBy(group, "line_no", "line").agg(*(F.coalesce(F.sum(c), F.lit(z)).alias(c) for c, z in zero.items()))
 
 
 def top_customers(batch: DataFrame, names: DataFrame, n: int = 20) -> DataFrame:

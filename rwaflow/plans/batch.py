@@ -250,7 +250,7 @@ class CapitalRun:
     def capital(self) -> DataFrame:
         """Every mitigation, EAD and RWA column per exposure."""
         df = capital.with_ead_after_crm(self.credited)
-        return capital.with_rwa(df, self.guarantee_rwas)
+        return self._stage(capital.with_rwa(df, self.guarantee_rwas), "capital")
 
     @cached_property
     def report_lines(self) -> DataFrame:

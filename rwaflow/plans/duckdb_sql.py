@@ -426,7 +426,7 @@ adj AS (
 ),
 coll_alloc AS (
   SELECT k.collateral_id, k.customer_id, k.currency,
-    CASE WHEN s.s IS NULL THEN 0.0 ELSE s.s * k.share * (1 - k.haircut_rate) END AS allocated
+    coalesce(s.s, 0.0) * k.share * (1 - k.haircut_rate) AS allocated
   FROM coll k LEFT JOIN (SELECT customer_id, sum(coll_adj) AS s FROM adj GROUP BY 1) s ON s.customer_id = k.customer_id
 ),
 coll_amt AS (

@@ -15,6 +15,7 @@ from rwaflow.functions.bands import first_band
 from rwaflow.functions.keys import strict_key
 from rwaflow.functions.labels import percent_label
 from rwaflow.operators import accounts, audit, classify, counterparty, mitigation, movement, quality, report
+from rwaflow.plans import restatement, scenarios
 from rwaflow.plans import run as run_plan
 from rwaflow.plans.batch import CapitalRun, forget_parameters
 from rwaflow.session import materialize, scratch_folder
@@ -624,3 +625,13 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def restatement_impact(spark: SparkSession, data_dir: str, close: str = restatement.CLOSE) -> DataFrame:
+    """Each customer's figures before and after the exposure corrections extracted from `close` on."""
+    return restatement.restatement_impact(_run(spark, data_dir, staged=True), close)
+
+
+def rule_settings_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined report under each doubtful rule setting, beside the established one."""
+    return scenarios.rule_settings_impact(_run(spark, data_dir, staged=True))

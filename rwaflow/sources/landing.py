@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rwaflow.functions.amounts import amount_columns, zero_if_null
@@ -74,10 +74,13 @@ def land_exposures(raw_exposures: DataFrame, quarantine_keyless: bool = True) ->
 def _one_row_per_key(raw: DataFrame, key: str) -> Landed:
     """Exact repeats count once; a key with several distinct rows is quarantined whole (CONFLICT)."""
     keyed = raw.where(F.col(key).isNotNull())
-    distinct = keyed.repartition(key).dropDuplicates()
-    counted = distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    settled = counted.where(F.col("_versions") == 1).drop("_versions")
-    conflicts = _quarantine(counted.where(F.col("_versions") > 1).drop("_versions"), CONFLICT)
+    # The least and the greatest row of a key are equal if all are; both combine before the shuffle.
+    row = F.struct(*raw.columns)
+    seen = keyed.groupBy(F.col(key).alias("_key")).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+    agree = F.col("_least").eqNullSafe(F.col("_greatest"))
+    settled = seen.where(agree).select("_least.*")
+    disputed = seen.where(~agree).select("_key")
+    conflicts = _quarantine(keyed.join(disputed, F.col(key) == F.col("_key"), "left_semi").dropDuplicates(), CONFLICT)
     keyless = _quarantine(raw.where(F.col(key).isNull()), NO_CUSTOMER)
     return Landed(settled, keyless.unionByName(conflicts))
 
