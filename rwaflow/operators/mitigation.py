@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rwaflow.operators.relational import threshold_totals
+from rwaflow.operators.relational import threshold_totals, total_before
 
 MIN_ORIGINAL_YEARS = 1.0
 MIN_REMAINING_YEARS = 0.25
@@ -214,3 +214,24 @@ def guarantee_rwa(allocated_guarantees: DataFrame, credited_exposures: DataFrame
         F.col("share") * F.col("guarantor_rw") * F.col("_credited")
     )
     return df.withColumn("rwa", F.coalesce(rwa, F.lit(0.0))).drop("_credited")
+
+
+def collateral_waterfall(results: DataFrame) -> DataFrame:
+    """Give each customer's credited collateral to its exposures with the highest weights first, beside today's shares.
+
+    results: the capital columns, one row per exposure. An exposure takes what it still needs after netting and guarantees,
+    as long as the customer's pool lasts; equal weights go by exposure_id. Without a weight it takes nothing. The part of
+    the RWA that guarantors carry is the same either way and left out.
+    """
+    zero = F.lit(0.0)
+    need = F.greatest(zero, F.col("ead_before_on") + F.col("ead_before_off") - F.col("netting_amt").cast("double") - F.col("guarantee_amt"))
+    rows = results.select(
+        "exposure_id", "customer_id", "rw_cc", F.col("coll_amt").alias("coll_now"), (F.col("ead_after_on") + F.col("ead_after_off")).alias("ead_now"),
+        need.alias("need"), F.when(F.col("rw_cc").isNull(), zero).otherwise(need).alias("wanted"),
+    )
+    rows = total_before(rows, "customer_id", [F.desc("rw_cc"), F.asc("exposure_id")], "wanted", "before")
+    pools = rows.groupBy("customer_id").agg(F.greatest(zero, F.sum("coll_now")).alias("pool"))
+    taken = F.greatest(zero, F.least(F.col("wanted"), F.col("pool") - F.col("before")))
+    rows = rows.join(pools, "customer_id").withColumn("coll_new", taken).withColumn("ead_new", F.col("need") - F.col("coll_new"))
+    weighted = {f"rwa_{when}": F.col(f"ead_{when}") * F.col("rw_cc") for when in ("now", "new")}
+    return rows.withColumns(weighted).select("exposure_id", "customer_id", "rw_cc", "coll_now", "coll_new", "ead_now", "ead_new", "rwa_now", "rwa_new")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rwaflow.session import materialize
+
 
 def attach_totals(df: DataFrame, by: list[str], totals: dict[str, Column]) -> DataFrame:
     """Attach per-key aggregates to every row (a spreadsheet SUMIFS over the same table).
@@ -77,3 +79,18 @@ def threshold_totals(
         names += [f"{name}_all" for name in aggregates]
     running = combined.select(*by, k, kind, *outputs)
     return running.where(F.col(kind) == 0).select(*by, F.col(k).alias(query_key), *names)
+
+
+def total_before(df: DataFrame, by: str, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over the rows that come before each row in its group, in the given order.
+
+    The table is sorted and cut into even slices; rows are summed within their slice and continue from the totals of the
+    group's earlier slices. A group of any size is therefore worked on by several tasks.
+    """
+    cut = materialize(df.repartitionByRange(F.col(by), *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    earlier = Window.partitionBy(by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = cut.groupBy(by, "_slice").agg(F.sum(value).alias("_total")).withColumn("_earlier", F.sum("_total").over(earlier)).drop("_total")
+    within = Window.partitionBy(by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast(df.schema[value].dataType)
+    summed = cut.withColumn("_within", F.sum(value).over(within)).join(totals, [by, "_slice"])
+    return summed.withColumn(name, F.coalesce("_within", zero) + F.coalesce("_earlier", zero)).drop("_slice", "_within", "_earlier")

@@ -59,6 +59,8 @@ MEASURES = (
     "rwa_on_without_crm", "rwa_off_without_crm", "outstanding", "interest", "fees", "ead_after_on", "ead_after_off",
 )
 
+MITIGATIONS = ("coll", "netting", "guarantee")
+
 REPORT_COLUMNS = (
     "line_no", "line", "ead_before_crm", "coll_amt", "netting_amt", "guarantee_amt", "rwa_with_crm",
     "rwa_without_crm", "pct_of_rwa", "outstanding", "interest", "fee", "ead_after_crm", "total",
@@ -106,23 +108,15 @@ def hierarchy_rollup(leaves: DataFrame) -> DataFrame:
     )
 
 
-def mitigation_split(lines: DataFrame) -> DataFrame:
-    """Split each line's collateral, netting and guarantee between on and off balance by EAD before CRM."""
-    on, off = F.col("ead_before_on"), F.col("ead_before_off")
-    both = on + off
+def _part(amount: str, side: str) -> Column:
+    """The share of a line's amount that falls to one side (on or off), by EAD before mitigation."""
+    both = F.col("ead_before_on") + F.col("ead_before_off")
+    return F.when(both == 0, F.lit(0.0)).otherwise(F.col(amount) * F.col(f"ead_before_{side}") / both)
 
-    def part(amount: str, side):
-        return F.when(both == 0, F.lit(0.0)).otherwise(F.col(amount) * side / both)
 
-    return lines.select(
-        "line_no",
-        part("coll_amt", on).alias("coll_on"),
-        part("coll_amt", off).alias("coll_off"),
-        part("netting_amt", on).alias("netting_on"),
-        part("netting_amt", off).alias("netting_off"),
-        part("guarantee_amt", on).alias("guarantee_on"),
-        part("guarantee_amt", off).alias("guarantee_off"),
-    )
+def mitigation_split(lines: DataFrame) -> DataFrame:
+    """Split each line's collateral, netting and guarantee between on and off balance by EAD before CRM."""
+    return lines.select("line_no", *(_part(f"{kind}_amt", side).alias(f"{kind}_{side}") for kind in MITIGATIONS for side in ("on", "off")))
 
 
 def rwa_share(lines: DataFrame) -> DataFrame:
@@ -143,63 +137,42 @@ def rwa_share(lines: DataFrame) -> DataFrame:
     return out.select("report", "line_no", pct.alias("pct"))
 
 
-def _report(lines: DataFrame, split: DataFrame, shares: DataFrame, side: str) -> DataFrame:
-    df = lines.join(split, "line_no").join(
-        shares.where(F.col("report") == side).select("line_no", F.col("pct").alias("pct_of_rwa")), "line_no"
-    )
-    zero = F.lit(0.0)
-    if side == "ON":
-        cols = {
-            "ead_before_crm": F.col("ead_before_on"),
-            "coll_amt": F.col("coll_on"),
-            "netting_amt": F.col("netting_on"),
-            "guarantee_amt": F.col("guarantee_on"),
-            "rwa_with_crm": F.col("rwa_on"),
-            "rwa_without_crm": F.col("rwa_on_without_crm"),
-            "outstanding": F.col("outstanding"),
-            "interest": F.col("interest"),
-            "fee": F.col("fees"),
-            "ead_after_crm": F.col("ead_after_on"),
-            "total": F.col("outstanding") + F.col("interest") + F.col("fees"),
-        }
-    else:
-        cols = {
-            "ead_before_crm": F.col("ead_before_off"),
-            "coll_amt": F.col("coll_off"),
-            "netting_amt": F.col("netting_off"),
-            "guarantee_amt": F.col("guarantee_off"),
-            "rwa_with_crm": F.col("rwa_off"),
-            "rwa_without_crm": F.col("rwa_off_without_crm"),
-            "outstanding": zero,
-            "interest": zero,
-            "fee": zero,
-            "ead_after_crm": F.col("ead_after_off"),
-            "total": zero,
-        }
-    return df.select(
-        "line_no", "line", *[cols[c].alias(c) for c in REPORT_COLUMNS if c in cols and c != "pct_of_rwa"], "pct_of_rwa"
-    ).select(*REPORT_COLUMNS).orderBy("line_no")
+def _figures(side: str) -> dict[str, Column]:
+    """The columns of a line in the report of one side; balances are shown on the balance sheet only."""
+    balance = {name: F.col(column) if side == "on" else F.lit(0.0) for name, column in (("outstanding", "outstanding"), ("interest", "interest"), ("fee", "fees"))}
+    return {
+        "ead_before_crm": F.col(f"ead_before_{side}"),
+        **{f"{kind}_amt": _part(f"{kind}_amt", side) for kind in MITIGATIONS},
+        "rwa_with_crm": F.col(f"rwa_{side}"),
+        "rwa_without_crm": F.col(f"rwa_{side}_without_crm"),
+        **balance,
+        "ead_after_crm": F.col(f"ead_after_{side}"),
+        "total": balance["outstanding"] + balance["interest"] + balance["fee"],
+    }
+
+
+def _report(lines: DataFrame, figures: dict[str, Column]) -> DataFrame:
+    """The report's columns in line order, with each line's share of the total RWA of the top-level lines."""
+    rwa = figures["rwa_with_crm"]
+    total = F.sum(F.when(F.col("line_no").isin(*TOP_LEVEL_LINES), rwa)).over(Window.partitionBy(F.lit(0)))  # over the 26 lines only
+    share = F.when(F.coalesce(total, F.lit(0.0)) == 0, F.lit(0.0)).otherwise(rwa / total)
+    columns = {"line_no": F.col("line_no"), "line": F.col("line"), **figures, "pct_of_rwa": share}
+    return lines.select(*(columns[c].alias(c) for c in REPORT_COLUMNS)).orderBy("line_no")
 
 
 def report_on_balance(lines: DataFrame) -> DataFrame:
-    return _report(lines, mitigation_split(lines), rwa_share(lines), "ON")
+    return _report(lines, _figures("on"))
 
 
 def report_off_balance(lines: DataFrame) -> DataFrame:
-    return _report(lines, mitigation_split(lines), rwa_share(lines), "OFF")
+    return _report(lines, _figures("off"))
 
 
 def report_combined(lines: DataFrame) -> DataFrame:
     """On plus off per line; total is the outstanding amount alone, as the combined layout shows it."""
-    on = report_on_balance(lines).alias("a")
-    off = report_off_balance(lines).alias("b")
-    summed = ("ead_before_crm", "coll_amt", "netting_amt", "guarantee_amt", "rwa_with_crm", "rwa_without_crm",
-              "outstanding", "interest", "fee", "ead_after_crm")
-    shares = rwa_share(lines).where(F.col("report") == "COMBINED").select("line_no", F.col("pct").alias("pct_of_rwa"))
-    df = on.join(off, "line_no").select(
-        "line_no", F.col("a.line").alias("line"), *[(F.col(f"a.{c}") + F.col(f"b.{c}")).alias(c) for c in summed]
-    ).join(shares, "line_no")
-    return df.withColumn("total", F.col("outstanding")).select(*REPORT_COLUMNS).orderBy("line_no")
+    on, off = _figures("on"), _figures("off")
+    both = {name: on[name] + off[name] for name in on}
+    return _report(lines, both | {"total": both["outstanding"]})
 
 
 def lines_by(results: DataFrame, group: str, groups: list[str]) -> DataFrame:

@@ -635,3 +635,13 @@ def restatement_impact(spark: SparkSession, data_dir: str, close: str = restatem
 def rule_settings_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined report under each doubtful rule setting, beside the established one."""
     return scenarios.rule_settings_impact(_run(spark, data_dir, staged=True))
+
+
+def stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined report when property values fall, customers are downgraded or defaults spread."""
+    return scenarios.stress_test(_run(spark, data_dir, staged=True))
+
+
+def collateral_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exposure's collateral and RWA if collateral covered the highest weights of its customer first."""
+    return mitigation.collateral_waterfall(_run(spark, data_dir, staged=True).capital)
