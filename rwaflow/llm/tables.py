@@ -13,6 +13,8 @@ from rwaflow.session import materialize
 
 # A side of a join is broadcast only if its counted rows hold at most this many bytes; beyond, both sides are shuffled.
 BROADCAST_BYTES = 32 << 20
+# Rows that pass between Spark and Python at once. They hold whole texts, of which Spark's usual 10,000 take much memory.
+ROWS_AT_ONCE = 1_000
 
 
 def _give_back() -> None:
@@ -24,7 +26,13 @@ def _give_back() -> None:
 
 
 def arrow(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[dict] | Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply `step` to each Arrow batch; it yields record batches or dicts of columns in the schema's order."""
+    """Apply `step` to each Arrow batch; it yields record batches or dicts of columns in the schema's order.
+
+    Lowers the session's number of rows in an Arrow batch to ROWS_AT_ONCE if it is higher.
+    """
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(batch_rows)) <= ROWS_AT_ONCE:
+        df.sparkSession.conf.set(batch_rows, ROWS_AT_ONCE)
     types = df.sparkSession.createDataFrame([], schema).schema
     from pyspark.sql.pandas.types import to_arrow_schema
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes handled at once; bounds the temporary arrays of a task whatever the batch size. A longer text is handled alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 # Shingle hashes keep this many bits; the rest of a sort key holds the text's index in its slice.
 HASH_BITS = 52
 SLICE_ROWS = 1 << (64 - HASH_BITS)
