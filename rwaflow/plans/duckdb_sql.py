@@ -744,3 +744,22 @@ FROM ({_cells}) GROUP BY table_name, column_name
 
 DUCKDB_SQL: dict[str, str] = {name: BASE + final for name, final in _FINAL.items()}
 DUCKDB_SQL.update(_report_sql())
+
+STATE_COLUMNS = (
+    "customer_id", "asset_class_final", "exposure_sub_type_code", "asset_class_manual", "era_product_type", "outstanding_amt",
+    "outstanding_amt_lcy", "accrued_interest_lcy", "outstanding_fees_penalties_lcy", "exposure_currency",
+    "exposure_original_date", "exposure_maturity_date", "reporting_date", "specific_provision", "past_due_flag",
+    "rating_agency_code", "specific_rating_covered_bond",
+)
+DUCKDB_SQL["exposure_as_of"] = f"""
+WITH versions AS (SELECT DISTINCT * FROM exposure),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY exposure_id ORDER BY extracted_at) AS version FROM versions),
+states AS (
+  SELECT v.* FROM numbered v LEFT JOIN numbered b ON b.exposure_id = v.exposure_id AND b.version = v.version - 1
+  WHERE b.exposure_id IS NULL OR ({" OR ".join(f"v.{name} IS DISTINCT FROM b.{name}" for name in STATE_COLUMNS)})
+)
+SELECT exposure_id, extracted_at AS valid_from,
+  (SELECT min(n.extracted_at) FROM states n WHERE n.exposure_id = s.exposure_id AND n.extracted_at > s.extracted_at) AS valid_to,
+  {", ".join(STATE_COLUMNS)}
+FROM states s
+"""

@@ -14,7 +14,7 @@ from rwaflow.functions.amounts import is_missing_token
 from rwaflow.functions.bands import first_band
 from rwaflow.functions.keys import strict_key
 from rwaflow.functions.labels import percent_label
-from rwaflow.operators import accounts, audit, classify, counterparty, mitigation, movement, quality, report
+from rwaflow.operators import accounts, audit, classify, counterparty, distribution, history, mitigation, movement, quality, report
 from rwaflow.plans import restatement, scenarios
 from rwaflow.plans import run as run_plan
 from rwaflow.plans.batch import CapitalRun, forget_parameters
@@ -645,3 +645,18 @@ def stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def collateral_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exposure's collateral and RWA if collateral covered the highest weights of its customer first."""
     return mitigation.collateral_waterfall(_run(spark, data_dir, staged=True).capital)
+
+
+def exposure_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each exposure with the time it was valid, from the history that the extract is added to."""
+    run = _run(spark, data_dir)
+    store = scratch_folder(spark, "history")
+    history.add_extract(spark, store, run.raw["exposure"])
+    return history.read_history(spark, store)
+
+
+def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size distribution of facilities per run date and asset class, from stored summaries."""
+    store = scratch_folder(spark, "summaries")
+    distribution.add_run_dates(_run(spark, data_dir).raw["run_result"], store)
+    return distribution.amount_distribution(distribution.read_summaries(spark, store))

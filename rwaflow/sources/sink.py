@@ -68,6 +68,14 @@ def read_run_partition(spark: SparkSession, path: str, run_date: dt.date | str)
     return spark.read.parquet(f"{folder}/{max(versions)}").withColumn("run_date", F.lit(str(run_date)).cast("date"))
 
 
+def run_dates(spark: SparkSession, path: str) -> list[str]:
+    """The run dates of the table at `path` that have a complete run, oldest first."""
+    target, fs = _file_system(spark, path.rstrip("/"))
+    names = [s.getPath().getName() for s in fs.listStatus(target)] if fs.exists(target) else []
+    dates = sorted(name.removeprefix("run_date=") for name in names if name.startswith("run_date="))
+    return [date for date in dates if _versions(spark, _date_folder(path, date))]
+
+
 def merge_latest(spark: SparkSession, target: str, batch: DataFrame) -> None:
     """Add a batch to the keyed table at `target`, at a cost that depends on the batch alone.
 
@@ -76,14 +84,19 @@ def merge_latest(spark: SparkSession, target: str, batch: DataFrame) -> None:
     _write_version(batch, target.rstrip("/"))
 
 
-def _current(spark: SparkSession, target: str, key: str, order: str) -> tuple[DataFrame, list[str]]:
+def _live(spark: SparkSession, target: str) -> tuple[DataFrame, list[str], bool]:
+    """All rows of the versions that none replaces, their names, and whether they are one compacted version."""
     versions = _versions(spark, target)
     replaced = {name for names in versions.values() for name in names}
     live = [name for name in versions if name not in replaced]
     if not live:
         raise FileNotFoundError(f"no complete batch in {target}")
     rows = spark.read.parquet(*(f"{target}/{name}" for name in live))
-    settled = len(live) == 1 and versions[live[0]]
+    return rows, live, len(live) == 1 and bool(versions[live[0]])
+
+
+def _current(spark: SparkSession, target: str, key: str, order: str) -> tuple[DataFrame, list[str]]:
+    rows, live, settled = _live(spark, target)
     return rows if settled else latest_versions(rows, key=key, order=order), live
 
 
@@ -92,6 +105,11 @@ def read_current(spark: SparkSession, target: str, key: str = "exposure_id", ord
     return _current(spark, target.rstrip("/"), key, order)[0]
 
 
+def read_batches(spark: SparkSession, target: str) -> DataFrame:
+    """Every row of the merged batches, replaced rows included, unless `compact` has settled them."""
+    return _live(spark, target.rstrip("/"))[0]
+
+
 def compact(spark: SparkSession, target: str, key: str = "exposure_id", order: str = "extracted_at") -> None:
     """Settle the batches merged so far into one version, so that reads need not; merges may go on meanwhile."""
     target = target.rstrip("/")

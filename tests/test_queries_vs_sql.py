@@ -13,7 +13,7 @@ ODD_CHECKED = [
     "parameter_load", "unique_mapping", "exposure_landing", "counterparty_landing", "questionnaire_scan",
     "collateral_landing", "guarantee_landing", "count_declines", "overdraft_transactor", "card_transactor",
     "customer_rating", "exposure_counterparty", "retail_granularity_test", "risk_weight", "collateral_share",
-    "guarantee_share", "capital_batch", "guarantee_rwa", "collateral_allocation", "customer_protection_coverage",
+    "guarantee_share", "capital_batch", "guarantee_rwa", "collateral_allocation", "customer_protection_coverage", "exposure_as_of",
 ]
 
 
