@@ -15,7 +15,7 @@ from rwaflow.functions.bands import first_band
 from rwaflow.functions.keys import strict_key
 from rwaflow.functions.labels import percent_label
 from rwaflow.operators import accounts, audit, classify, counterparty, distribution, history, mitigation, movement, quality, report
-from rwaflow.plans import restatement, scenarios
+from rwaflow.plans import restatement, runoff, scenarios
 from rwaflow.plans import run as run_plan
 from rwaflow.plans.batch import CapitalRun, forget_parameters
 from rwaflow.session import materialize, scratch_folder
@@ -642,6 +642,11 @@ def stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.stress_test(_run(spark, data_dir, staged=True))
 
 
+def rwa_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EAD and RWA per asset class at the next four quarter-ends, if the book runs off without new business."""
+    return runoff.rwa_runoff(_run(spark, data_dir, staged=True))
+
+
 def collateral_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exposure's collateral and RWA if collateral covered the highest weights of its customer first."""
     return mitigation.collateral_waterfall(_run(spark, data_dir, staged=True).capital)
