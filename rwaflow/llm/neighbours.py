@@ -26,6 +26,8 @@ BLOCK = 20_000  # vectors of a block
 RECALL = 0.98  # share of sampled neighbours that the radius must reach
 
 _ONES = np.array([bin(i).count("1") for i in range(1 << SUBSTRING)], np.uint8)
+_FLIPS = np.argsort(_ONES, kind="stable").astype(np.uint16)  # differences between two values, those of few bits first
+_UP_TO = np.cumsum(np.bincount(_ONES))  # how many differences have at most so many bits
 
 
 @dataclass
@@ -67,28 +69,24 @@ def learn(sample: np.ndarray, k: int = 10, turns: int = 30) -> Codes:
 
 
 class Index:
-    """The substrings' indexes of a block of codes: for each value that occurs, the vectors that have it."""
+    """The substrings' indexes of a block of codes: for each value, the vectors that have it."""
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
-        self.values, self.members, self.starts = [], [], []
-        for column in codes.T:
-            order = np.argsort(column, kind="stable")
-            values, starts = np.unique(column[order], return_index=True)
-            self.values.append(values)
-            self.members.append(order)
-            self.starts.append(np.append(starts, len(order)))
+        self.members = [np.argsort(column, kind="stable") for column in codes.T]
+        self.starts = [np.searchsorted(column[order], np.arange((1 << SUBSTRING) + 1)) for column, order in zip(codes.T, self.members)]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All vectors whose code differs from `code` in at most `radius` bits."""
         n = len(code)
         shares = [(radius - n + 1 + i) // n for i in range(n)]  # they add up to radius - n + 1
         found = np.zeros(len(self.codes), bool)
-        for i, share in enumerate(shares):
+        for members, starts, value, share in zip(self.members, self.starts, code, shares):
             if share < 0:
                 continue
-            hit = _ONES[self.values[i] ^ code[i]] <= share
-            found[self.members[i][np.repeat(hit, np.diff(self.starts[i]))]] = True
+            probes = (_FLIPS[: _UP_TO[min(share, SUBSTRING)]] ^ value).astype(np.int64)
+            begin, count = starts[probes], starts[probes + 1] - starts[probes]
+            found[members[np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())]] = True
         found = np.flatnonzero(found)
         return found[_ONES[self.codes[found] ^ code].sum(1, dtype=np.int64) <= radius]
 
@@ -148,7 +146,9 @@ def search(table: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     total, asked = rows.agg(F.count("*"), F.count_if("asked")).first()
     if not asked or total < 2:
         return empty
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()
+    # Only rows with a low draw are sorted, a few more than the sample needs, so that no task sends a sample of its own.
+    drawn = rows.withColumn("draw", F.xxhash64("vec_id").bitwiseAND((1 << 52) - 1)).where(F.col("draw") <= 1.2 * SAMPLE / total * (1 << 52))
+    sample = drawn.orderBy("draw", "vec_id").limit(SAMPLE).select("vector").collect()
     codes = learn(np.array([r[0] for r in sample]), k)
 
     n, m = -(-total // BLOCK), -(-asked // BLOCK)
