@@ -1,11 +1,13 @@
-"""Stored stages leave no shuffle files behind."""
+"""Stored stages leave no shuffle files behind, and scenarios none of their stages."""
 
 import glob
 import os
 
 from pyspark.sql import functions as F
 
-from rwaflow.session import SHUFFLE_CLEANUP, materialize
+from rwaflow.plans.batch import CapitalRun
+from rwaflow.plans.scenarios import one_by_one
+from rwaflow.session import SHUFFLE_CLEANUP, materialize, staged_count
 
 
 def test_a_stage_leaves_no_shuffle_files(spark):
@@ -14,3 +16,11 @@ def test_a_stage_leaves_no_shuffle_files(spark):
     counts = materialize(spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count())
     assert counts.count() == 100 and not {f for f in files() - before if os.path.getsize(f) > 500}
     assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+
+
+def test_scenarios_keep_only_their_summaries(spark, small_dir):
+    base = CapitalRun(spark, small_dir, materialize_stages=True)
+    base.landed_exposures, base.collateral, base.guarantees
+    since = staged_count(spark)
+    found = one_by_one(base, "abc", lambda name: materialize(spark.range(5)).select(F.lit(name).alias("scenario"), "id"))
+    assert found.count() == 15 and staged_count(spark) == since + 3
