@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 from rwaflow.plans import jobs
 from rwaflow.plans.run import DEFAULT_RUN_DATE
 from rwaflow.sources.sink import MARKER, compact, merge_latest, read_current, read_run_partition, write_run_partition
-from rwaflow.sources.workbook import decode_workbook, land_workbooks
+from rwaflow.sources.workbook import decode_workbook, land_workbooks, workbook_rows
 from rwaflow.streaming.exposure_stream import current_exposures, start_exposure_stream
 
 
@@ -53,6 +54,24 @@ def test_land_workbooks_types_rows_and_reports_bad_files(spark, scratch):
     assert len(bad) == 1 and bad[0]["path"].endswith("broken.xlsx")
 
 
+def test_a_large_workbook_is_read_row_by_row():
+    row = '<row r="{0}"><c t="inlineStr"><is><t>{0}</t></is></c></row>'
+    content = _xlsx(SHEET[: SHEET.index("<row")] + "".join(row.format(i) for i in range(1, 20_001)) + SHEET[SHEET.rindex("</row>") + 6 :], [])
+    tracemalloc.start()
+    assert sum(1 for _ in workbook_rows(content)) == 19_999
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2_000_000
+
+
+def test_a_workbook_that_breaks_off_gives_no_rows(spark, scratch):
+    rows = "".join(f'<row r="{i}"><c t="inlineStr"><is><t>{i}</t></is></c></row>' for i in range(1, 5_000))
+    with open(os.path.join(scratch, "half.xlsx"), "wb") as fh:
+        fh.write(_xlsx(SHEET[: SHEET.index("<row")] + rows, []))  # made up for the test: a sheet without its end
+    rows, errors = land_workbooks(spark, scratch, T.StructType([T.StructField("1", T.StringType())]))
+    assert rows.count() == 0 and [r["row_no"] for r in errors.collect()] == [None]
+
+
 def test_a_bad_date_is_reported_and_its_row_stays(spark, scratch):
     with open(os.path.join(scratch, "one.xlsx"), "wb") as fh:
         fh.write(_xlsx(SHEET.replace("2027-01-05", "5 Jan"), ["id", "amount", "X1"]))  # made up for the test: a mistyped date
