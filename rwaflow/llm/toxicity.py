@@ -14,19 +14,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rwaflow.llm.samples import balanced_sample, held_out
+from rwaflow.llm.samples import held_out
 from rwaflow.llm.tables import arrow, set_aside, small
 from rwaflow.llm.texts import LOWER, SpanHash, flat, slices, spans
-from rwaflow.session import materialize
+from rwaflow.session import materialize, release_staged, staged_count
 
-TRAINING_DOCUMENTS = 12_000  # bound of the labelled sample
 TERMS = 4_000  # bound of the words and stems in the model
 STEMS = (4, 5, 6)  # bytes of a word's beginning that count as its stem
 WORDS = 50_000  # bound of the words that spaced-out letters are cut into
 LONGEST_WORD = 24  # letters of the longest of them
+SHRINK = 1e-4  # by which the model's weights are held small
 THRESHOLD = 0.5  # least score of a text that is predicted to be toxic
 WINDOW, MARGIN = 48, 12  # bytes decoded at once, and those at an inner edge that the neighbouring window decides
 
@@ -244,50 +246,58 @@ def _document_terms(pairs: np.ndarray):
     return step
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 400, rate: float = 0.3, shrink: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weighted logistic regression by gradient steps with momentum; inputs are lists of set terms in a 0/1 matrix."""
-    w, b, v, vb = np.zeros(x.shape[1], np.float32), 0.0, 0.0, 0.0
-    for _ in range(steps):
-        gap = (1 / (1 + np.exp(-(x @ w + b))) - y) * weight / weight.sum()
-        v = 0.9 * v - rate * 10 * (x.T @ gap + shrink * w)
-        vb = 0.9 * vb - rate * gap.sum()
-        w, b = w + v, b + vb
-    return w, float(b)
+def _fit(rows: DataFrame, known: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression on the `known` terms of each document; documents that share them are one row with a weight.
+
+    The order in which tasks end moves the last digits of sums, so weights are rounded and repeated runs agree.
+    """
+    ids = known.view(np.int64).tolist()
+    held = rows.select("toxic", F.filter("terms", lambda t: t.isin(ids)).alias("terms")).groupBy("toxic", "terms").agg(F.count("*").alias("times"))
+    held = materialize(held.select("toxic", F.col("terms").cast("array<string>").alias("terms"), F.col("times").cast("double").alias("times")), "known")
+    marks = CountVectorizerModel.from_vocabulary([str(i) for i in ids], "terms", "marks").transform(held)
+    fitted = LogisticRegression(featuresCol="marks", labelCol="toxic", weightCol="times", regParam=SHRINK, standardization=False).fit(marks)
+    return np.round(fitted.coefficients.toArray(), 4), round(fitted.intercept, 4)
 
 
-def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit the letter model on all texts and the word model on at most `size` labelled documents.
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit the letter model on all texts and the word model on all labelled documents.
 
     labels: doc_id, toxic (0 or 1; other values are ignored). Terms enter the model if toxic documents use them clearly
     more often than others. Without labels of both kinds every text scores the share of toxic labels, or 0.
     """
+    spark = docs.sparkSession
+    mark = staged_count(spark)
+    try:
+        return _train(docs, labels)
+    finally:
+        release_staged(spark, mark)
+
+
+def _train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     pairs = letter_model(docs)
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    labels = materialize(labels.distinct(), "labels")
     share = labels.agg(F.avg("toxic")).first()[0] or 0.0
     base = float(np.log((share + 1e-4) / (1 - share + 1e-4)))
-    sample = materialize(balanced_sample(labels.distinct(), "toxic", size, "doc_id", "toxic"), "sample")
-    rows = materialize(arrow(docs.join(small(sample), "doc_id"), _document_terms(pairs), "toxic int, terms array<long>"), "terms")
+    constant = ToxicityModel(pairs, np.zeros(0, np.uint64), np.zeros(0, np.float32), base, np.zeros(0, np.uint64), np.zeros(0))
+    rows = materialize(arrow(docs.join(small(labels, 16), "doc_id"), _document_terms(pairs), "toxic int, terms array<long>"), "terms")
     sizes = dict(rows.groupBy("toxic").count().collect())
     if len(sizes) < 2:
-        return ToxicityModel(pairs, np.zeros(0, np.uint64), np.zeros(0, np.float32), base, np.zeros(0, np.uint64), np.zeros(0))
+        return constant
     counts = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("yes"), F.sum(1 - F.col("toxic")).alias("no"))
+    counts = materialize(counts.where("yes + no > 1"), "counts")
     ratio = F.log((F.col("yes") + 0.5) / sizes[1]) - F.log((F.col("no") + 0.5) / sizes[0])
     chosen = counts.where(F.col("yes") >= 3).withColumn("gain", F.col("yes") * ratio).where(ratio > 1.5).orderBy(F.desc("gain"), "term").limit(TERMS)
+    known = np.sort(np.array([r[0] for r in chosen.select("term").collect()], np.int64).view(np.uint64))
+    if not len(known):
+        return constant
     # Stems are among them, but no word has the hash of a stem.
-    often = counts.select("term", (F.col("yes") + F.col("no")).alias("n")).where("n > 1").orderBy(F.desc("n"), "term").limit(WORDS).collect()
+    often = counts.select("term", (F.col("yes") + F.col("no")).alias("n")).orderBy(F.desc("n"), "term").limit(WORDS).collect()
     words, times = np.array([r[0] for r in often], np.int64).view(np.uint64), np.array([r[1] for r in often], float)
     order = np.argsort(words)
-    known = np.sort(np.array([r[0] for r in chosen.select("term").collect()], np.int64).view(np.uint64))
-    broadcast = known.view(np.int64).tolist()
-    held = rows.select("toxic", F.array_intersect("terms", F.lit(broadcast) if broadcast else F.array().cast("array<long>")).alias("terms")).collect()
-    x = np.zeros((len(held), len(known)), np.float32)
-    for i, row in enumerate(held):
-        x[i, np.searchsorted(known, np.array(row["terms"], np.int64).view(np.uint64))] = 1
-    y = np.array([r["toxic"] for r in held], np.float32)
-    weight = np.where(y == 1, share / max(y.mean(), 1e-9), (1 - share) / max(1 - y.mean(), 1e-9))
-    w, b = _logistic(x, y, weight)
-    return ToxicityModel(pairs, known, w, b, words[order], np.log(times[order] / max(times.sum(), 1)))
+    weights, bias = _fit(rows, known)
+    return ToxicityModel(pairs, known, weights, bias, words[order], np.log(times[order] / times.sum()))
 
 
 def _score(model: ToxicityModel, only_clean: bool = False):

@@ -217,6 +217,19 @@ def test_spaced_out_words_count_in_documents(spark, insult_model):
     assert toxic_texts(spark, insult_model, toxic + clean) == toxic
 
 
+def test_all_labelled_documents_are_learned_from(spark):
+    from rwaflow.llm.toxicity import score_documents, train
+
+    # Made-up texts: half of 16,000 labelled documents have an insult; each of 40 invented ones is in three of them.
+    insults = [f"{a}{b}x" for a in ("zo", "bi", "fu", "qa", "dre", "klu", "vy", "pe") for b in ("wa", "no", "pu", "ge", "mi")]
+    rare = {122 * k + 1: word for k, word in enumerate(insults * 3)}
+    made = [(i, f"you see the {rare.get(i, 'idiot') if i % 2 else 'garden'} today", i % 2) for i in range(16_000)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    asked = [(i, f"you see the {word} today") for i, word in enumerate([*insults, "window"])]
+    found = rows(score_documents(spark.createDataFrame(asked, "doc_id long, text string"), train(docs, docs.select("doc_id", "toxic"))))
+    assert [i for i in range(len(insults)) if found[i]["score"] < 2 * found[len(insults)]["score"]] == []
+
+
 def test_long_tokens_are_decoded_like_short_ones():
     from rwaflow.llm.toxicity import restore
 
