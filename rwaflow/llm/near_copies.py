@@ -212,7 +212,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         allowed = (x + y) * (100 - percent)
         return sized & (folded * (100 + percent) <= allowed) & first & (parity_distance(F.col(f"{a}.parity"), F.col(f"{b}.parity")) * (100 + percent) <= allowed)
 
-    links = None
+    groups = None
     before = Window.partitionBy("doc").orderBy("part").rowsBetween(-BEFORE, -1)
     # First all documents of a part are compared with its first one in a random order, then with its last one, which
     # settles parts of up to three. Of larger parts, documents that are still apart are compared with each other.
@@ -220,10 +220,10 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # most of their parts, so a pair is passed over where it also met shortly before; its first meeting always counts.
     for turn, (pick, order) in enumerate(((F.min_by, 0), (F.max_by, 0), (F.min_by, 1), (F.max_by, 1), (None, 0))):
         current = parts.where(F.col("shared") >= min(turn, 2) + 2).select("part", "doc")
-        if links is None:
+        if groups is None:
             current = current.withColumn("component", F.col("doc"))
         else:
-            found = small(materialize(components(links, "x", "y"), "found").withColumnRenamed("node", "doc"), 32)
+            found = small(groups.withColumnRenamed("node", "doc"), 32)
             current = current.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         if pick:
             split = current.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), pick(F.struct("doc", "component"), F.xxhash64("doc", F.lit(order))).alias("pivot"))
@@ -241,10 +241,14 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             pairs = pairs.where("a.component < b.component or a.component > b.component and b.component = b.major")
             pairs = pairs.withColumns({"x": F.least("a.doc", "b.doc"), "y": F.greatest("a.doc", "b.doc")})
         close = near("a", "b") if pick else near("a", "b", ~F.arrays_overlap("a.before", "b.before"))
-        pairs = materialize(pairs.where(close).select("x", "y").distinct(), "pairs")
-        new = materialize(_linked(pairs, sets, percent), "links")
-        links = new if links is None else links.union(new)
-    groups = components(links, "x", "y")
+        pairs = pairs.where(close).select("x", "y")
+        pairs = materialize(pairs if pick else pairs.distinct(), "pairs")
+        if groups is not None and pairs.isEmpty():
+            continue
+        links = materialize(_linked(pairs, sets, percent), "links")
+        # The groups so far stand for the links that made them.
+        links = links if groups is None else links.union(groups.where("node <> component"))
+        groups = materialize(components(links, "x", "y"), "found")
 
     named = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("n", "a", "b", F.coalesce("component", "doc").alias("component_id"))
     out = identities.join(named, ["n", "a", "b"], "left")

@@ -15,6 +15,7 @@ from rwaflow.session import materialize
 BROADCAST_BYTES = 32 << 20
 # Rows that pass between Spark and Python at once. They hold whole texts, of which Spark's usual 10,000 take much memory.
 ROWS_AT_ONCE = 1_000
+EDGES_AT_ONCE = 200_000  # of a graph, in one task
 
 
 def _give_back() -> None:
@@ -62,23 +63,25 @@ def small(df: DataFrame, row_bytes: int = 64) -> DataFrame:
 
 
 def components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Connected components of an undirected graph: (node, component), component being the smallest node reached.
+    """Connected components of an undirected graph, a stored table: (node, component), the smallest node reached.
 
     Alternates two steps on stored edges: each node's larger neighbours, then its smaller ones, are tied to the
     smallest node around. Nodes come together in about log(diameter) rounds; no neighbourhood is ever collected.
+    It ends once each node is tied to one other that is tied to none.
     """
+    # Few edges need few tasks, however many partitions the session's shuffles have.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() // EDGES_AT_ONCE)
     current = edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).where("u <> v").distinct()
-    current = materialize(current, "edges")
-    before = None
+    current = materialize(current.coalesce(tasks), "edges")
     while True:
+        ends = current.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(current.select("v", F.lit(0), F.lit(1)))
+        ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).coalesce(tasks)
+        if not ends.where("up > 1 or up = 1 and down = 1").count():
+            break
         both = current.select("u", "v").union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").coalesce(tasks).distinct().coalesce(tasks)
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        tied = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least).where("u <> v").distinct()
-        current = materialize(tied, "edges")
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(current.select("v", "v").distinct())
+        tied = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least).where("u <> v").coalesce(tasks).distinct()
+        current = materialize(tied.coalesce(tasks), "edges")
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(current.select("v", "v").distinct().coalesce(tasks))
