@@ -1,12 +1,14 @@
 """Mitigation, EAD and RWA on a hand-worked customer, and the threshold totals against brute force."""
 
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from rwaflow.operators import capital, mitigation
 from rwaflow.operators.relational import threshold_totals
+from rwaflow.sources.landing import latest_versions
 
 FX_HAIRCUT = 0.08
 
@@ -132,3 +134,40 @@ def test_threshold_totals_match_brute_force(spark, side):
     )
     got_map = {(r["customer_id"], r["q"]): (r["s"], r["m"]) for r in got.collect()}
     assert got_map == _brute(queries, items, side)
+
+
+def test_protection_in_one_pass_equals_the_single_steps(spark):
+    """Random customers with equal keys, missing weights, currencies and maturities."""
+    rng = random.Random(11)
+    pick, customers, currencies = rng.choice, ["A", "B", "C", None], ["VND", "USD", None]
+    weights, terms = [0.0, 0.2, 0.5, 1.0, None], [0.1, 0.5, 1.0, 2.0, 6.0, None]
+    exposures = spark.createDataFrame(
+        [(f"E{i}", pick(customers + ["D"]), pick(currencies), pick(terms), pick(weights), rng.random()) for i in range(80)],
+        "exposure_id string, customer_id string, currency string, residual_maturity double, rw_cc double, exposure_share double",
+    )
+    item = "customer_id string, currency string, value decimal(22,4), original_maturity double, remaining_maturity double, share double"
+    items = lambda n, *more: [(pick(customers), pick(currencies), pick([Decimal(rng.randint(1, 99)), None]), pick([0.5, 3.0]), pick(terms), pick([rng.random(), None]), *(pick(m) for m in more)) for _ in range(n)]
+    collateral = spark.createDataFrame(items(40, ["YES", "YES", "NO", None], [0.0, 0.25, None]), f"{item}, eligible string, haircut_rate double")
+    guarantees = spark.createDataFrame(items(40, ["Y", "Y", "N"], weights), f"{item}, eligible_flag string, guarantor_rw double")
+
+    steps = mitigation.with_guarantee_adjustment(mitigation.with_collateral_adjustment(exposures, collateral), guarantees)
+    given = mitigation.allocate_guarantees(guarantees, steps)
+    steps = mitigation.with_exposure_collateral(steps, mitigation.allocate_collateral(collateral, steps), FX_HAIRCUT)
+    steps = mitigation.with_exposure_guarantee(steps, given, FX_HAIRCUT)
+    steps = mitigation.with_guarantor_rwa(steps, mitigation.guarantee_rwa(given, steps))
+    at_once = mitigation.with_protection(exposures, collateral, guarantees, FX_HAIRCUT)
+
+    columns = ["exposure_id", *mitigation.PROTECTION_RATES]
+    expected, got = ({r[0]: tuple(r)[1:] for r in df.select(*columns).collect()} for df in (steps, at_once))
+    assert len(got) == 80 and got.keys() == expected.keys()
+    assert all(got[i] == pytest.approx(expected[i], abs=1e-9) for i in got)
+    assert all(any(row[k] for row in got.values()) for k in range(len(columns) - 1))
+
+
+def test_joins_on_the_id_do_not_shuffle_landed_rows_again(spark):
+    rows = spark.createDataFrame([("E1", 1, "old"), ("E1", 2, "new"), ("E2", 1, "only")], "exposure_id string, extracted_at int, text string")
+    latest = latest_versions(rows)
+    other = rows.groupBy("exposure_id").count()
+    joined = latest.join(other.hint("merge"), "exposure_id")
+    assert sorted(tuple(r) for r in latest.collect()) == [("E1", 2, "new"), ("E2", 1, "only")]
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
