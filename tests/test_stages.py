@@ -5,9 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from rwaflow.plans import batch
 from rwaflow.plans.batch import CapitalRun
 from rwaflow.plans.scenarios import one_by_one
-from rwaflow.session import SHUFFLE_CLEANUP, materialize, staged_count
+from rwaflow.session import FILE_SIZE_FACTOR, SHUFFLE_CLEANUP, materialize, staged_count
+
+LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def test_a_stage_leaves_no_shuffle_files(spark):
@@ -24,3 +27,19 @@ def test_scenarios_keep_only_their_summaries(spark, small_dir):
     since = staged_count(spark)
     found = one_by_one(base, "abc", lambda name: materialize(spark.range(5)).select(F.lit(name).alias("scenario"), "id"))
     assert found.count() == 15 and staged_count(spark) == since + 3
+
+
+def test_stages_do_not_broadcast_tables_that_are_small_only_as_files(spark, small_dir, tmp_path, monkeypatch):
+    """The account flags are made up for the test."""
+    for name, n in (("many", 100_000), ("few", 10)):
+        spark.range(n).select(F.format_string("ACCOUNT-%012d", "id").alias("id"), F.lit("Y").alias("flag")).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    monkeypatch.setattr(batch, "materialize", lambda df, name: df._jdf.queryExecution().executedPlan().toString())
+    rows, run = spark.range(200_000).select(F.format_string("ACCOUNT-%012d", "id").alias("id")), CapitalRun(spark, small_dir, materialize_stages=True)
+    limit, factor = (spark.conf.get(key, None) for key in (LIMIT, FILE_SIZE_FACTOR))
+    spark.conf.set(LIMIT, 3 * sum(os.path.getsize(f) for f in glob.glob(f"{tmp_path}/many/*.parquet")))
+    try:
+        plans = {name: run._stage(rows.join(spark.read.parquet(f"{tmp_path}/{name}"), "id", "left"), name) for name in ("many", "few")}
+    finally:
+        spark.conf.unset(LIMIT) if limit is None else spark.conf.set(LIMIT, limit)
+    assert "BroadcastHashJoin" in plans["few"] and "BroadcastHashJoin" not in plans["many"]
+    assert spark.conf.get(FILE_SIZE_FACTOR, None) == factor
